@@ -9,6 +9,11 @@ the group) are sorted to pick the exact ranks.  Results equal linear
 interpolation at 0-based rank (n - 1) * p, the definition used by
 ``percentile`` and DuckDB's ``quantile_cont``.  If a bracket ever misses its
 rank the group falls back to the whole range, so the answer stays exact.
+
+Groups are sized first.  When the largest group has at most
+``small_group_rows`` values, the exact ``percentile`` aggregate is bounded by
+that number and is used directly, which saves the bracketing passes on
+small inputs.
 """
 
 from __future__ import annotations
@@ -25,6 +30,9 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], rkeys:
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
+SMALL_GROUP_ROWS = 500_000
+
+
 def exact_percentiles(
     df: DataFrame,
     value: str,
@@ -32,18 +40,32 @@ def exact_percentiles(
     by: Sequence[str] = (),
     accuracy: int = 10_000,
     names: Sequence[str] | None = None,
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """One row per group of `by` with `n` and one double column per probability.
 
     NULL values are ignored; groups without a non-NULL value are absent.
     """
+    names = list(names) if names is not None else [f"p{i}" for i in range(len(probs))]
+    vals = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull()
+    )
+    largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= small_group_rows:
+        q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
+        return vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+            *by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
+        )
+    return _bracketed_percentiles(df, value, probs, list(by), accuracy, names)
+
+
+def _bracketed_percentiles(df, value, probs, by, accuracy, names) -> DataFrame:
     by = list(by)
     whole = not by
     if whole:
         df = df.withColumn("_all", F.lit(0))
         by = ["_all"]
     probs = [float(p) for p in probs]
-    names = list(names) if names is not None else [f"p{i}" for i in range(len(probs))]
     k = len(probs)
     margin = 3.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
@@ -142,6 +164,6 @@ def exact_percentiles(
     )
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), **kw) -> DataFrame:
     """Median (mean of the two middle values for an even count) per group."""
-    return exact_percentiles(df, value, [0.5], by=by, accuracy=accuracy, names=["median"])
+    return exact_percentiles(df, value, [0.5], by=by, names=["median"], **kw)

@@ -34,7 +34,7 @@ def build_session(master: str | None = None, app_name: str = "spendlens", **conf
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    for k, v in {**SCALE_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for k, v in {**SCALE_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 
@@ -48,6 +48,18 @@ def apply_scale_conf(spark: SparkSession) -> None:
             pass
 
 
+def ship_python_code() -> None:
+    """Send this package's functions to Python workers inside the pickled UDFs.
+
+    With by-value pickling, pandas UDFs defined here run on executors that do
+    not have the package installed.
+    """
+    import spendlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(spendlens)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder from `spark.checkpoint.dir`.
 
