@@ -60,6 +60,8 @@ WIDE_COLUMNS = [
     "zscore_within_category",
     "is_synthetic_anomaly",
     "synthetic_anomaly_type",
+    "source_file",
+    "source_line",
 ]
 
 
@@ -101,6 +103,8 @@ def _real_rows(clean: DataFrame, frequency: DataFrame, lookup: DataFrame) -> Dat
         "zscore_within_category",
         F.lit(False).alias("is_synthetic_anomaly"),
         F.lit(None).cast("string").alias("synthetic_anomaly_type"),
+        "source_file",
+        "source_line",
     )
 
 
@@ -129,6 +133,8 @@ def _synthetic_rows(rows: DataFrame, name: str, vendor_id, frequency) -> DataFra
         F.lit(None).cast("decimal(10,4)").alias("zscore_within_category"),
         "is_synthetic_anomaly",
         "synthetic_anomaly_type",
+        "source_file",
+        "source_line",
     )
 
 
