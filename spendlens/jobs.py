@@ -135,7 +135,8 @@ def build_contracts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_records(spark: SparkSession, d: str) -> DataFrame:
-    return S.build_records(_clean(spark, d), T.loaded_vendors(spark, d)).drop("source_file", "source_line")
+    return S.build_records(_clean(spark, d), T.loaded_vendors(spark, d)).drop(
+        "recipient_name", "naics_code", "source_file", "source_line")
 
 
 def write_star_schema(spark: SparkSession, d: str) -> DataFrame:

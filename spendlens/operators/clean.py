@@ -227,3 +227,49 @@ def write_rejects(rejects: DataFrame, path: str) -> DataFrame:
     """Store the quarantined rows (partitioned by reason) and return their counts per reason."""
     rejects.write.mode("overwrite").partitionBy("reason").parquet(path)
     return reject_counts(rejects.sparkSession.read.parquet(path))
+
+
+DROP_INCOMPLETE_SQL = """
+SELECT contract_award_unique_key, recipient_name, total_dollars_obligated, source_file, source_line
+FROM award_feed WHERE recipient_name IS NOT NULL AND total_dollars_obligated IS NOT NULL
+"""
+
+COERCE_AMOUNTS_SQL = f"""
+SELECT contract_award_unique_key, source_file, source_line,
+       {DUCK_MONEY.format(c='total_dollars_obligated')} AS total_dollars_obligated,
+       {DUCK_MONEY.format(c='current_total_value_of_award')} AS current_total_value,
+       {DUCK_MONEY.format(c='potential_total_value_of_award')} AS potential_total_value
+FROM award_feed
+"""
+
+FILTER_MIN_VALUE_SQL = f"""
+SELECT contract_award_unique_key, source_file, source_line, total_dollars_obligated
+FROM ({COERCE_AMOUNTS_SQL}) WHERE total_dollars_obligated >= 1.00
+"""
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT source_file, source_line,
+       replace(replace(upper({_t('recipient_name')}), 'ẞ', 'SS'), 'ß', 'SS') AS recipient_name,
+       {_t('recipient_name_raw')} AS recipient_name_raw,
+       substr(upper({_t('recipient_state_code')}), 1, 2) AS recipient_state_code,
+       {_t('awarding_agency_name')} AS awarding_agency,
+       {_t('funding_agency_name')} AS funding_agency,
+       substr({_t('naics_code')}, 1, 6) AS naics_code
+FROM award_feed
+"""
+
+DERIVE_AWARD_CALENDAR_SQL = f"""
+SELECT source_file, source_line,
+       {DUCK_DATE.format(c='action_date')} AS action_date,
+       CAST(dayofyear({DUCK_DATE.format(c='action_date')}) AS INTEGER) AS award_day_of_year,
+       CAST(month({DUCK_DATE.format(c='action_date')}) AS INTEGER) AS award_month,
+       COALESCE(CASE WHEN regexp_full_match(action_date_fiscal_year, '[0-9]+')
+                     THEN TRY_CAST(action_date_fiscal_year AS INTEGER) END, 2023) AS fiscal_year,
+       {DUCK_DATE.format(c='period_of_performance_start_date')} AS period_start,
+       {DUCK_DATE.format(c='period_of_performance_current_end_date')} AS period_end
+FROM award_feed
+"""
+
+CLEAN_REJECT_ROWS_SQL = f"""
+SELECT contract_award_unique_key, source_file, source_line, reason FROM ({CLEANING_REJECTS_SQL})
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.binning import equal_width_histogram
 from ..functions.quantiles import exact_percentiles
 from ..functions.ranking import small_rank
+from .clean import CLEAN_AWARDS_SQL
+from .enrich import CATEGORY_ZSCORES_SQL
 from .features import YEAREND_END, YEAREND_START
 
 PROFILE_PROBS = [0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
@@ -226,3 +228,107 @@ def eda_summary(zscored: DataFrame) -> DataFrame:
         F.when(F.col("dated") > 0, F.round(F.lit(100.0) * F.col("yearend_count") / F.col("dated"), 1))
         .cast("double").alias("yearend_pct"),
     )
+
+
+# Reference SQL (DuckDB) for the exploratory tables.
+_C = f"({CLEAN_AWARDS_SQL})"
+
+AMOUNT_PROFILE_SQL = f"""
+SELECT count(*) AS n, avg(CAST(total_dollars_obligated AS DOUBLE)) AS mean,
+       stddev_samp(CAST(total_dollars_obligated AS DOUBLE)) AS std,
+       min(CAST(total_dollars_obligated AS DOUBLE)) AS min,
+       quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.25) AS p25,
+       quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.5) AS p50,
+       quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.75) AS p75,
+       quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.9) AS p90,
+       quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.95) AS p95,
+       quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.99) AS p99,
+       max(CAST(total_dollars_obligated AS DOUBLE)) AS max
+FROM {_C}
+"""
+
+_BANDS_FROM = f"(SELECT zscore_within_category AS z FROM ({CATEGORY_ZSCORES_SQL}) WHERE zscore_within_category IS NOT NULL)"
+
+ZSCORE_BANDS_SQL = f"""
+WITH z AS {_BANDS_FROM}, n AS (SELECT count(*) AS n FROM z)
+SELECT band, count, CASE WHEN n > 0 THEN round(100.0 * count / n, 1) END AS pct FROM (
+  SELECT 'normal' AS band, (SELECT count(*) FROM z WHERE z BETWEEN -3 AND 3) AS count
+  UNION ALL SELECT 'mild', (SELECT count(*) FROM z WHERE z BETWEEN 3 AND 5)
+  UNION ALL SELECT 'moderate', (SELECT count(*) FROM z WHERE z BETWEEN 5 AND 10)
+  UNION ALL SELECT 'extreme', (SELECT count(*) FROM z WHERE z > 10)
+), n
+"""
+
+TOP_VENDORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, recipient_name) AS INTEGER) AS rank, recipient_name,
+       count(*) AS record_count
+FROM {_C} GROUP BY recipient_name ORDER BY rank LIMIT 20
+"""
+
+AWARDS_BY_DAY_SQL = f"""
+WITH d AS (SELECT award_day_of_year FROM {_C} WHERE award_day_of_year IS NOT NULL),
+y AS (SELECT count(*) FILTER (WHERE award_day_of_year BETWEEN 243 AND 273) AS yc, count(*) AS n FROM d)
+SELECT award_day_of_year, count(*) AS count, any_value(yc) AS yearend_count,
+       round(100.0 * any_value(yc) / any_value(n), 1) AS yearend_pct
+FROM d, y GROUP BY award_day_of_year
+"""
+
+AWARDS_BY_MONTH_SQL = f"""
+SELECT CAST(m.award_month AS INTEGER) AS award_month, count(c.award_month) AS count
+FROM range(1, 13) m(award_month) LEFT JOIN {_C} c ON c.award_month = m.award_month
+GROUP BY m.award_month
+"""
+
+AGENCY_SPEND_SQL = f"""
+WITH g AS (SELECT awarding_agency, count(*) AS record_count,
+                  CAST(sum(total_dollars_obligated) AS DECIMAL(38,2)) AS total_spend
+           FROM {_C} WHERE awarding_agency IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY record_count DESC, awarding_agency) AS INTEGER) AS rank, awarding_agency,
+       record_count, total_spend, (SELECT count(*) FROM g) AS distinct_agencies
+FROM g ORDER BY rank LIMIT 15
+"""
+
+EDA_SUMMARY_SQL = f"""
+WITH z AS ({CATEGORY_ZSCORES_SQL}), c AS {_C}
+SELECT count(*) AS records, count(DISTINCT c.recipient_name) AS vendors,
+       count(*) FILTER (WHERE z.zscore_within_category > 3) AS z_above_3,
+       round(100.0 * count(*) FILTER (WHERE z.zscore_within_category > 3) / count(*), 1) AS z_above_3_pct,
+       (SELECT awarding_agency FROM c WHERE awarding_agency IS NOT NULL GROUP BY 1
+        ORDER BY count(*) DESC, awarding_agency LIMIT 1) AS top_agency,
+       count(*) FILTER (WHERE c.award_day_of_year BETWEEN 243 AND 273) AS yearend_count,
+       round(100.0 * count(*) FILTER (WHERE c.award_day_of_year BETWEEN 243 AND 273)
+             / count(c.award_day_of_year), 1) AS yearend_pct
+FROM c JOIN z USING (contract_award_unique_key)
+"""
+
+
+def histogram_sql(values_sql: str, bins: int, count_name: str = "count") -> str:
+    """Reference SQL for `equal_width_histogram` over the column `x` of `values_sql`."""
+    return f"""
+WITH v AS ({values_sql}), r AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((x - lo) / ((hi - lo) / {bins})) AS INTEGER), {bins - 1})
+             END AS bin FROM v, r)
+SELECT CAST(i.bin AS INTEGER) AS bin, lo + i.bin * ((hi - lo) / {bins}) AS lower,
+       CASE WHEN i.bin = {bins - 1} THEN hi ELSE lo + (i.bin + 1) * ((hi - lo) / {bins}) END AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = i.bin) AS {count_name}
+FROM range({bins}) i(bin), r
+"""
+
+
+ZSCORE_HISTOGRAM_SQL = histogram_sql(
+    f"SELECT least(greatest(CAST(z AS DOUBLE), -5.0), 15.0) AS x FROM {_BANDS_FROM}", 80)
+
+AMOUNT_HISTOGRAM_SQL = f"""
+WITH p AS (SELECT quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.99) AS p99 FROM {_C}),
+cl AS (SELECT least(CAST(total_dollars_obligated AS DOUBLE), p99) AS c FROM {_C}, p),
+h AS ({histogram_sql("SELECT ln(1 + least(CAST(total_dollars_obligated AS DOUBLE), p99)) AS x FROM " + _C + " , (SELECT quantile_cont(CAST(total_dollars_obligated AS DOUBLE), 0.99) AS p99 FROM " + _C + ")", 60)})
+SELECT h.*, (SELECT avg(c) FROM cl) AS clipped_mean, (SELECT median(c) FROM cl) AS clipped_median FROM h
+"""
+
+VENDOR_FREQUENCY_DISTRIBUTION_SQL = f"""
+WITH per AS (SELECT recipient_name, count(*) AS c FROM {_C} GROUP BY 1),
+h AS ({histogram_sql("SELECT CAST(least(c, 100) AS DOUBLE) AS x FROM (SELECT count(*) AS c FROM " + _C + " GROUP BY recipient_name)", 50, "vendors")})
+SELECT h.*, (SELECT avg(c) FROM per) AS mean_per_vendor, (SELECT median(c) FROM per) AS median_per_vendor,
+       (SELECT max(c) FROM per) AS max_per_vendor, (SELECT count(*) FROM per) AS vendor_count
+FROM h
+"""

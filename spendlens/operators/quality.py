@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .clean import KEY
+from .clean import CLEAN_AWARDS_SQL, DUCK_TRIM, KEY
+from .enrich import CATEGORY_ZSCORES_SQL
 from .reports import FEEDBACK_STATES
 
 
@@ -105,3 +106,64 @@ def detection_coverage(clean: DataFrame, flags: DataFrame, version: str = "v1.0"
         F.col("distinct_agencies").cast("long"),
         v.select(F.count_distinct("flag_type")).scalar().cast("long").alias("distinct_flag_types"),
     )
+
+
+# Reference SQL (DuckDB) for the checks.
+_CLEAN = CLEAN_AWARDS_SQL
+_FBV = DUCK_TRIM.format(c="feedback")
+
+LOAD_SUMMARY_SQL = f"""
+WITH c AS ({_CLEAN}),
+z AS ({CATEGORY_ZSCORES_SQL}),
+nv AS (SELECT DISTINCT substr(recipient_name, 1, 500) AS n FROM c
+       WHERE substr(recipient_name, 1, 500) NOT IN (SELECT recipient_name FROM loaded_vendors))
+SELECT (SELECT count(*) FROM award_feed) AS rows_read, (SELECT count(*) FROM c) AS rows_loaded,
+       (SELECT count(*) FROM award_feed) - (SELECT count(*) FROM c) AS rows_skipped,
+       (SELECT count(*) FROM loaded_vendors) + (SELECT count(*) FROM nv) AS vendors,
+       (SELECT count(*) FROM c) AS contracts, (SELECT count(*) FROM c) AS records,
+       CAST(0 AS BIGINT) AS synthetic_records,
+       (SELECT count(*) FROM z WHERE zscore_within_category IS NOT NULL) AS records_with_z,
+       (SELECT count(*) FROM z WHERE zscore_within_category > 3) AS z_above_3
+"""
+
+ORPHAN_CHECK_SQL = f"""
+WITH c AS ({_CLEAN})
+SELECT 'flag_without_award' AS check_name,
+       (SELECT count(*) FROM prior_flags WHERE contract_award_unique_key NOT IN
+           (SELECT contract_award_unique_key FROM c)) AS orphan_count
+UNION ALL SELECT 'verdict_without_flag',
+       (SELECT count(*) FROM verdicts WHERE flag_id NOT IN (SELECT flag_id FROM prior_flags))
+UNION ALL SELECT 'event_without_flag',
+       (SELECT count(*) FROM app_events WHERE flag_id IS NOT NULL
+          AND flag_id NOT IN (SELECT flag_id FROM prior_flags))
+UNION ALL SELECT 'record_without_vendor', 0
+UNION ALL SELECT 'record_without_contract', 0
+"""
+
+CONSTRAINT_CHECK_SQL = f"""
+SELECT 'duplicate_award_key' AS rule, (SELECT count(*) FROM (SELECT contract_award_unique_key FROM award_feed
+        WHERE contract_award_unique_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'duplicate_vendor_name', (SELECT count(*) FROM (SELECT recipient_name FROM loaded_vendors
+        GROUP BY 1 HAVING count(DISTINCT vendor_id) > 1))
+UNION ALL SELECT 'repeated_flag_per_version', (SELECT count(*) FROM (SELECT contract_award_unique_key,
+        model_version FROM prior_flags GROUP BY ALL HAVING count(*) > 1))
+UNION ALL SELECT 'feedback_outside_enum', (SELECT count(*) FROM prior_flags
+        WHERE analyst_feedback IS NULL OR analyst_feedback NOT IN ('actionable', 'not_actionable', 'pending'))
+UNION ALL SELECT 'null_model_version', (SELECT count(*) FROM prior_flags WHERE model_version IS NULL)
+UNION ALL SELECT 'invalid_verdict', (SELECT count(*) FROM verdicts
+        WHERE lower({_FBV}) IS NULL OR lower({_FBV}) NOT IN ('actionable', 'not_actionable', 'pending'))
+"""
+
+DETECTION_COVERAGE_SQL = f"""
+WITH c AS ({_CLEAN}),
+v AS (SELECT * FROM prior_flags WHERE model_version = 'v1.0'),
+fl AS (SELECT * FROM c WHERE contract_award_unique_key IN
+       (SELECT contract_award_unique_key FROM v WHERE NOT is_synthetic_anomaly))
+SELECT (SELECT count(*) FROM c) AS real_records, (SELECT count(*) FROM fl) AS flagged_records,
+       (SELECT count(*) FROM fl) / (SELECT count(*) FROM c) AS flag_rate,
+       (SELECT count(*) FROM fl) / (SELECT count(*) FROM c) BETWEEN 0.01 AND 0.10 AS rate_ok,
+       (SELECT count(*) FROM v WHERE isolation_forest_score IS NOT NULL) AS scored_flags,
+       (SELECT count(DISTINCT recipient_name) FROM fl) AS distinct_vendors,
+       (SELECT count(DISTINCT awarding_agency) FROM fl) AS distinct_agencies,
+       (SELECT count(DISTINCT flag_type) FROM v) AS distinct_flag_types
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ranking import small_rank, with_position
 from ..functions.text import utrim
-from .clean import KEY
+from .clean import CLEAN_AWARDS_SQL, DUCK_TRIM, KEY
 
 FEEDBACK_STATES = ["actionable", "not_actionable", "pending"]
 ACTIONABILITY_TARGET = 85.0
@@ -201,3 +201,75 @@ def flag_report(details: DataFrame) -> DataFrame:
         F.substring("recipient_name", 1, 50).alias("vendor_short"),
         F.substring("awarding_agency", 1, 40).alias("agency_short"),
     )
+
+
+# Reference SQL (DuckDB) for the report queries.
+
+_FB = DUCK_TRIM.format(c="analyst_feedback")
+
+OVERVIEW_KPIS_SQL = f"""
+WITH c AS ({CLEAN_AWARDS_SQL})
+SELECT count(*) AS real_records, (SELECT count(*) FROM prior_flags) AS total_flags,
+       count(DISTINCT recipient_name) AS real_vendors, count(DISTINCT awarding_agency) AS agencies
+FROM c
+"""
+
+FLAGS_BY_TYPE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, flag_type) AS INTEGER) AS rank, flag_type,
+       count(*) AS flag_count, round(avg(isolation_forest_score), 3) AS avg_if_score,
+       round(avg(zscore_deviation), 2) AS avg_zscore
+FROM prior_flags GROUP BY flag_type
+"""
+
+ACTIONABILITY_RATE_SQL = f"""
+WITH f AS (SELECT lower({_FB}) AS fb FROM prior_flags WHERE NOT is_synthetic_anomaly)
+SELECT count(*) AS total_flags, count(*) FILTER (WHERE fb = 'actionable') AS actionable,
+       count(*) FILTER (WHERE fb = 'not_actionable') AS not_actionable,
+       count(*) FILTER (WHERE fb = 'pending') AS pending,
+       CASE WHEN count(*) FILTER (WHERE fb IN ('actionable', 'not_actionable')) > 0 THEN
+         round(100.0 * count(*) FILTER (WHERE fb = 'actionable')
+               / count(*) FILTER (WHERE fb IN ('actionable', 'not_actionable')), 1) END AS actionability_pct
+FROM f
+"""
+
+REVIEW_PROGRESS_SQL = f"""
+SELECT CASE WHEN total_flags > 0 THEN (total_flags - pending) / total_flags END AS reviewed_share,
+       actionability_pct, COALESCE(actionability_pct >= 85.0, false) AS meets_target
+FROM ({ACTIONABILITY_RATE_SQL})
+"""
+
+AGENCY_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_AWARDS_SQL}),
+k AS (SELECT contract_award_unique_key, count(*) AS n FROM prior_flags WHERE model_version = 'v1.0' GROUP BY 1),
+g AS (SELECT awarding_agency, count(*) AS total_records, CAST(COALESCE(sum(k.n), 0) AS BIGINT) AS total_flags,
+             CAST(round(avg(total_dollars_obligated), 2) AS DECIMAL(18,2)) AS avg_value,
+             CAST(sum(total_dollars_obligated) AS DECIMAL(38,2)) AS total_value
+      FROM c LEFT JOIN k USING (contract_award_unique_key) GROUP BY awarding_agency)
+SELECT CAST(row_number() OVER (ORDER BY total_flags DESC, awarding_agency ASC NULLS LAST) AS INTEGER) AS rank,
+       awarding_agency, total_records, total_flags,
+       round(100.0 * total_flags / total_records, 2) AS flag_rate_pct, avg_value, total_value
+FROM g
+"""
+
+LIST_AGENCIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY awarding_agency) AS INTEGER) AS position, awarding_agency
+FROM (SELECT DISTINCT awarding_agency FROM ({CLEAN_AWARDS_SQL}) WHERE awarding_agency IS NOT NULL)
+"""
+
+FLAG_DETAILS_SQL = f"""
+SELECT f.flag_id, f.contract_award_unique_key, f.model_version, f.flag_type, f.isolation_forest_score,
+       f.zscore_deviation, f.analyst_feedback, c.recipient_name, c.awarding_agency, c.naics_code,
+       c.total_dollars_obligated, c.action_date
+FROM prior_flags f JOIN ({CLEAN_AWARDS_SQL}) c USING (contract_award_unique_key)
+"""
+
+FLAGGED_CONTRACTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY isolation_forest_score ASC NULLS LAST, flag_id) AS position, *
+FROM ({FLAG_DETAILS_SQL})
+"""
+
+REVIEW_QUEUE_SQL = f"""
+SELECT flag_id, contract_award_unique_key, recipient_name, awarding_agency, flag_type, isolation_forest_score,
+       total_dollars_obligated, analyst_feedback
+FROM ({FLAG_DETAILS_SQL}) ORDER BY flag_id DESC LIMIT 100
+"""

@@ -74,6 +74,9 @@ def build_contracts(clean: DataFrame) -> DataFrame:
 def build_records(clean: DataFrame, loaded_vendors: DataFrame, new_vendors: DataFrame | None = None) -> DataFrame:
     """One fact per clean award whose vendor and contract resolve.
 
+    Besides the stored fact columns the rows carry the vendor name, the
+    category code and the delivered position, which loads and checks use.
+
     The vendor join is on the name; adaptive execution broadcasts the lookup
     while it is small and splits the partition of a very large vendor when it
     is not.
@@ -92,6 +95,7 @@ def build_records(clean: DataFrame, loaded_vendors: DataFrame, new_vendors: Data
         cut("source_file", 100).alias("dataset_source"),
         F.lit(False).alias("is_synthetic_anomaly"),
         F.lit(None).cast("string").alias("synthetic_anomaly_type"),
+        "naics_code",
         "source_file",
         "source_line",
     )
@@ -106,6 +110,8 @@ def build_records(clean: DataFrame, loaded_vendors: DataFrame, new_vendors: Data
         "dataset_source",
         "is_synthetic_anomaly",
         "synthetic_anomaly_type",
+        "recipient_name",
+        "naics_code",
         "source_file",
         "source_line",
     )
