@@ -139,7 +139,7 @@ def category_profile(
     ).orderBy("rank")
 
 
-CATEGORY_ZSCORES_SQL = f"""
+_ZSCORED_SQL = f"""
 WITH c AS ({CLEAN_AWARDS_SQL}),
 s AS (SELECT naics_code, avg(CAST(total_dollars_obligated AS DOUBLE)) AS m,
              stddev_samp(CAST(total_dollars_obligated AS DOUBLE)) AS sd
@@ -153,8 +153,14 @@ SELECT c.contract_award_unique_key, c.naics_code, c.recipient_name, c.total_doll
 FROM c JOIN s ON c.naics_code IS NOT DISTINCT FROM s.naics_code
 """
 
+CATEGORY_ZSCORES_SQL = f"""
+SELECT contract_award_unique_key, naics_code, total_dollars_obligated, category_mean, category_std,
+       zscore_within_category
+FROM ({_ZSCORED_SQL})
+"""
+
 PRICE_OUTLIERS_SQL = f"""
-SELECT * FROM ({CATEGORY_ZSCORES_SQL}) z WHERE abs(zscore_within_category) > 3.0
+SELECT * FROM ({_ZSCORED_SQL}) z WHERE abs(zscore_within_category) > 3.0
 """
 
 VENDOR_FREQUENCY_SQL = f"""
