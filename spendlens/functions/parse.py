@@ -38,3 +38,19 @@ def parse_fiscal_year(col: Column | str, default: int = 2023) -> Column:
     """All-digit text to INT; anything else (NULL, `FY23`) gives `default`."""
     c = _c(col)
     return F.coalesce(F.when(c.rlike(DIGITS_PATTERN), c.try_cast("int")), F.lit(default))
+
+
+def cents_sum(col: Column | str) -> Column:
+    """Exact sum of a money column in whole cents (for half-up means without float error)."""
+    return F.sum((_c(col) * F.lit(100)).cast("decimal(38,0)"))
+
+
+def half_up_mean(cents_total: str, count: str) -> Column:
+    """Mean of a money column, rounded half-up to cents, from its cent total and count.
+
+    Integer division keeps ties (a mean ending in exactly half a cent) exact,
+    where an average in floating point would round either way.
+    """
+    cents = F.expr(f"CASE WHEN {cents_total} >= 0 THEN (2 * {cents_total} + {count}) div (2 * {count}) "
+                   f"ELSE -((-2 * {cents_total} + {count}) div (2 * {count})) END")
+    return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)

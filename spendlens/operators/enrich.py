@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.parse import cents_sum, half_up_mean
 from ..functions.quantiles import exact_percentiles
 from ..functions.text import cut
 from .clean import CLEAN_AWARDS_SQL, KEY
@@ -21,10 +22,21 @@ NAME_WIDTH = 500
 
 
 def category_stats(clean: DataFrame) -> DataFrame:
-    """Per naics_code (NULL is one category): mean and sample stddev of the amount, as doubles."""
+    """Per naics_code (NULL is one category): mean and sample stddev of the amount.
+
+    `_mean` is the exact decimal mean as a double, `_mean2` the mean rounded
+    half-up to cents from exact cent totals, `_std` the sample stddev.
+    """
     amount = F.col("total_dollars_obligated").cast("double")
-    return clean.groupBy("naics_code").agg(
-        F.avg(amount).alias("_mean"), F.stddev_samp(amount).alias("_std")
+    g = clean.groupBy("naics_code").agg(
+        cents_sum("total_dollars_obligated").alias("_cents"), F.count("total_dollars_obligated").alias("_n"),
+        F.stddev_samp(amount).alias("_std"),
+    )
+    return g.select(
+        "naics_code",
+        (F.col("_cents") / F.col("_n") / F.lit(100)).cast("double").alias("_mean"),
+        half_up_mean("_cents", "_n").alias("_mean2"),
+        "_std",
     )
 
 
@@ -40,10 +52,10 @@ def with_category_zscores(clean: DataFrame) -> DataFrame:
         (amount - F.col("_mean")) / F.col("_std")
     )
     return (
-        joined.withColumn("category_mean", F.round("_mean", 2).cast("decimal(18,2)"))
+        joined.withColumn("category_mean", F.col("_mean2"))
         .withColumn("category_std", F.round("_std", 2).cast("decimal(18,2)"))
         .withColumn("zscore_within_category", F.round(z, 4).cast("decimal(10,4)"))
-        .drop("_mean", "_std")
+        .drop("_mean", "_mean2", "_std")
     )
 
 
@@ -139,13 +151,20 @@ def category_profile(
     ).orderBy("rank")
 
 
+# Mean rounded half-up to cents from the exact cent total (positive amounts).
+DUCK_HALF_UP_MEAN = (
+    "CAST(CAST((2 * sum(CAST({c} * 100 AS HUGEINT)) + count({c})) // (2 * count({c})) AS DECIMAL(38,0)) / 100"
+    " AS DECIMAL(18,2))"
+)
+
 _ZSCORED_SQL = f"""
 WITH c AS ({CLEAN_AWARDS_SQL}),
 s AS (SELECT naics_code, avg(CAST(total_dollars_obligated AS DOUBLE)) AS m,
-             stddev_samp(CAST(total_dollars_obligated AS DOUBLE)) AS sd
+             stddev_samp(CAST(total_dollars_obligated AS DOUBLE)) AS sd,
+             {DUCK_HALF_UP_MEAN.format(c='total_dollars_obligated')} AS m2
       FROM c GROUP BY naics_code)
 SELECT c.contract_award_unique_key, c.naics_code, c.recipient_name, c.total_dollars_obligated,
-       CAST(round(s.m, 2) AS DECIMAL(18,2)) AS category_mean,
+       s.m2 AS category_mean,
        CAST(round(s.sd, 2) AS DECIMAL(18,2)) AS category_std,
        CAST(CASE WHEN s.sd IS NULL OR s.sd = 0 THEN 0
                  ELSE round((CAST(c.total_dollars_obligated AS DOUBLE) - s.m) / s.sd, 4) END

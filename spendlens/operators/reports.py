@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.parse import cents_sum, half_up_mean
 from ..functions.ranking import small_rank, with_position
 from ..functions.text import utrim
 from .clean import CLEAN_AWARDS_SQL, DUCK_TRIM, KEY
+from .enrich import DUCK_HALF_UP_MEAN
 
 FEEDBACK_STATES = ["actionable", "not_actionable", "pending"]
 ACTIONABILITY_TARGET = 85.0
@@ -95,9 +97,11 @@ def agency_summary(clean: DataFrame, flags: DataFrame, version: str | None = "v1
         .agg(
             F.count(F.lit(1)).alias("total_records"),
             F.coalesce(F.sum("_flags"), F.lit(0)).cast("long").alias("total_flags"),
-            F.round(F.avg("total_dollars_obligated"), 2).cast("decimal(18,2)").alias("avg_value"),
+            cents_sum("total_dollars_obligated").alias("_cents"),
+            F.count("total_dollars_obligated").alias("_n"),
             F.sum("total_dollars_obligated").cast("decimal(38,2)").alias("total_value"),
         )
+        .withColumn("avg_value", half_up_mean("_cents", "_n"))
         .withColumn(
             "flag_rate_pct", F.round(F.lit(100.0) * F.col("total_flags") / F.col("total_records"), 2).cast("double")
         )
@@ -242,7 +246,7 @@ AGENCY_SUMMARY_SQL = f"""
 WITH c AS ({CLEAN_AWARDS_SQL}),
 k AS (SELECT contract_award_unique_key, count(*) AS n FROM prior_flags WHERE model_version = 'v1.0' GROUP BY 1),
 g AS (SELECT awarding_agency, count(*) AS total_records, CAST(COALESCE(sum(k.n), 0) AS BIGINT) AS total_flags,
-             CAST(round(avg(total_dollars_obligated), 2) AS DECIMAL(18,2)) AS avg_value,
+             {DUCK_HALF_UP_MEAN.format(c='total_dollars_obligated')} AS avg_value,
              CAST(sum(total_dollars_obligated) AS DECIMAL(38,2)) AS total_value
       FROM c LEFT JOIN k USING (contract_award_unique_key) GROUP BY awarding_agency)
 SELECT CAST(row_number() OVER (ORDER BY total_flags DESC, awarding_agency ASC NULLS LAST) AS INTEGER) AS rank,
