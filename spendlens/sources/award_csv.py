@@ -28,7 +28,7 @@ RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_AWARD_COLUMNS
 @dataclass
 class CsvRead:
     rows: DataFrame  # the 18 raw columns plus source_file and source_line
-    malformed: DataFrame  # lines with the wrong number of fields: source_file, source_line, text
+    malformed: DataFrame  # lines with the wrong number of fields: source_file, source_line, text, parsed key
     missing_files: list[str]
 
 
@@ -46,15 +46,20 @@ def read_awards_csv(spark: SparkSession, paths: list[str]) -> CsvRead:
     """Read award CSV files (header line, UTF-8, `"` quotes) with a fixed 18-column text schema.
 
     Columns are matched by header name.  An empty field reads as NULL.
-    Files that do not exist are skipped and listed in `missing_files`.
+    Files that do not exist are skipped and listed in `missing_files`.  The
+    session's CSV column pruning is switched off, since a malformed line is
+    only visible when every field of the line is tokenised.
     """
     found, missing = _existing(spark, list(paths))
+    # With column pruning the parser tokenises only the requested fields and
+    # cannot see a line with too few or too many; the reader needs the count.
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     if not found:
         empty = spark.createDataFrame([], RAW_SCHEMA).drop(CORRUPT)
         empty = empty.withColumn("source_file", F.lit(None).cast("string")).withColumn(
             "source_line", F.lit(None).cast("long"))
-        return CsvRead(empty, empty.select("source_file", "source_line", F.lit(None).cast("string").alias("text")),
-                       missing)
+        return CsvRead(empty, empty.select("source_file", "source_line", F.lit(None).cast("string").alias("text"),
+                                           RAW_AWARD_COLUMNS[0]), missing)
     raw = (
         spark.read.schema(RAW_SCHEMA)
         .option("header", True)
@@ -77,7 +82,8 @@ def read_awards_csv(spark: SparkSession, paths: list[str]) -> CsvRead:
     )
     bad = F.col(CORRUPT).isNotNull()
     rows = numbered.where(~bad).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
-    malformed = numbered.where(bad).select("source_file", "source_line", F.col(CORRUPT).alias("text"))
+    # The parsed key rides along: Spark refuses a CSV query whose only data column is the corrupt text.
+    malformed = numbered.where(bad).select("source_file", "source_line", F.col(CORRUPT).alias("text"), RAW_AWARD_COLUMNS[0])
     return CsvRead(rows, malformed, missing)
 
 
