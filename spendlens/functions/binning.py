@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Bin of x in `bins` equal-width bins over [lo, hi]; hi falls in the last bin.
@@ -26,7 +28,7 @@ def equal_width_histogram(
     counts are a partial aggregate on the bin number, so no group grows with
     the data.  An input with no value gives `bins` empty bins with NULL edges.
     """
-    v = values.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    v = materialize(values.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull()))
     lo_v, hi_v = v.agg(F.min("x"), F.max("x")).first()
     lo = F.lit(lo_v).cast("double")
     hi = F.lit(hi_v).cast("double")

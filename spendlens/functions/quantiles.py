@@ -24,6 +24,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], rkeys: Sequence[str]):
     conds = [left[k].eqNullSafe(right[r]) for k, r in zip(keys, rkeys)]
@@ -47,16 +49,16 @@ def exact_percentiles(
     NULL values are ignored; groups without a non-NULL value are absent.
     """
     names = list(names) if names is not None else [f"p{i}" for i in range(len(probs))]
-    vals = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
+    vals = materialize(df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
-    )
+    ))
     largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     if largest is None or largest <= small_group_rows:
         q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
         return vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
             *by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
         )
-    return _bracketed_percentiles(df, value, probs, list(by), accuracy, names)
+    return _bracketed_percentiles(vals, "_v", probs, list(by), accuracy, names)
 
 
 def _bracketed_percentiles(df, value, probs, by, accuracy, names) -> DataFrame:

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() sees it: ASCII controls \t-\r,
-# the information separators 0x1C-0x1F, NEL, and every Z* separator (which
-# covers no-break space U+00A0 and ideographic space U+3000).
+# Unicode white space: the ASCII controls tab to carriage return, the
+# information separators 0x1C-0x1F, next line (0x85), and every space,
+# line and paragraph separator (Unicode categories Zs, Zl, Zp), which
+# include the no-break space U+00A0 and the ideographic space U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITESPACE_CLASS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
-_TRIM_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def utrim(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _TRIM_PATTERN, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    Spark's character-set trim runs natively on the UTF-8 bytes, without a
+    regular expression.
+    """
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def norm_name(col: Column | str) -> Column:

@@ -210,11 +210,18 @@ def cleaning_rejects(raw: DataFrame, minimum: str | float = MIN_CONTRACT_VALUE)
     failed = raw.select(KEY, "source_file", "source_line", row_reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    dupes = (
-        first_in_delivery_order(_surviving(raw, minimum).select(KEY, "source_file", "source_line"))
-        .where(F.col("_pos") > 1)
-        .select(KEY, "source_file", "source_line", F.lit("duplicate_key").alias("reason"))
-    )
+    # Duplicates without a per-key window: copies are counted per delivered
+    # position and the first position of each key is found with a map-side
+    # combined aggregate, so a key repeated in a third of the feed is not one task.
+    surviving = _surviving(raw, minimum).select(KEY, "source_file", "source_line")
+    copies = surviving.groupBy(KEY, "source_file", "source_line").agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = surviving.groupBy(KEY).agg(F.min(F.struct("source_file", "source_line")).alias("_first"))
+    is_first = (F.col("_first.source_file") == F.col("source_file")) & (F.col("_first.source_line") == F.col("source_line"))
+    extra = copies.join(firsts, KEY, "inner").withColumn(
+        "_extra", F.col("_copies") - F.when(is_first, 1).otherwise(0))
+    dupes = extra.where(F.col("_extra") > 0).select(
+        KEY, "source_file", "source_line", F.explode(F.sequence(F.lit(1), F.col("_extra"))).alias("_n")
+    ).select(KEY, "source_file", "source_line", F.lit("duplicate_key").alias("reason"))
     return failed.unionByName(dupes)
 
 

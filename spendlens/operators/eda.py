@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.binning import equal_width_histogram
 from ..functions.quantiles import exact_percentiles
 from ..functions.ranking import small_rank
+from ..session import materialize
 from .clean import CLEAN_AWARDS_SQL
 from .enrich import CATEGORY_ZSCORES_SQL
 from .features import YEAREND_END, YEAREND_START
@@ -29,6 +30,7 @@ def _scalar(df: DataFrame, expr):
 
 def amount_profile(clean: DataFrame) -> DataFrame:
     """n, mean, sample std, min, p25..p99 (exact, interpolated) and max of the amounts."""
+    clean = materialize(clean.select(AMOUNT))
     amount = F.col(AMOUNT).cast("double")
     pct = exact_percentiles(clean, AMOUNT, PROFILE_PROBS, names=PROFILE_NAMES)
     moments = clean.agg(F.avg(amount).alias("mean"), F.stddev_samp(amount).alias("std"),
@@ -51,8 +53,9 @@ def _median(df: DataFrame, col: str) -> float | None:
 def amount_histogram(clean: DataFrame, bins: int = 60) -> DataFrame:
     """log1p of amounts clipped at the exact p99, in `bins` equal-width bins."""
     spark = clean.sparkSession
+    clean = materialize(clean.select(AMOUNT))
     p99 = exact_percentiles(clean, AMOUNT, [0.99], names=["p99"]).first()["p99"]
-    clipped = clean.select(F.least(F.col(AMOUNT).cast("double"), F.lit(p99)).alias("c"))
+    clipped = materialize(clean.select(F.least(F.col(AMOUNT).cast("double"), F.lit(p99)).alias("c")))
     mean = _scalar(clipped, F.avg("c"))
     median = _median(clipped, "c")
     hist = equal_width_histogram(spark, clipped.select(F.log1p("c").alias("x")), "x", bins)
@@ -99,7 +102,7 @@ def top_vendors(clean: DataFrame, top: int = 20) -> DataFrame:
 
 
 def vendor_frequency_distribution(clean: DataFrame, bins: int = 50, clip: int = 100) -> DataFrame:
-    per = clean.groupBy("recipient_name").agg(F.count(F.lit(1)).alias("c"))
+    per = materialize(clean.groupBy("recipient_name").agg(F.count(F.lit(1)).alias("c")))
     stats = per.agg(F.avg("c"), F.max("c"), F.count(F.lit(1))).first()
     median = _median(per, "c")
     clipped = per.select(F.least(F.col("c"), F.lit(clip)).cast("double").alias("x"))
@@ -119,7 +122,7 @@ def _yearend(doy):
 
 def awards_by_day(clean: DataFrame) -> DataFrame:
     doy = F.col("award_day_of_year")
-    dated = clean.where(doy.isNotNull())
+    dated = materialize(clean.where(doy.isNotNull()).select("award_day_of_year"))
     total, yearend = dated.agg(F.count(F.lit(1)), F.count_if(_yearend(doy))).first()
     pct = F.round(F.lit(100.0) * F.lit(yearend) / F.lit(total), 1) if total else F.lit(None)
     return (
@@ -166,6 +169,7 @@ def synthetic_comparison(frame: DataFrame, real_bins: int = 60, synthetic_bins:
     the injected row count per synthetic_anomaly_type in `count`.
     """
     spark = frame.sparkSession
+    frame = materialize(frame.select(AMOUNT, "is_synthetic_anomaly", "synthetic_anomaly_type"))
     real = frame.where(~F.col("is_synthetic_anomaly"))
     syn = frame.where(F.col("is_synthetic_anomaly"))
     clip = exact_percentiles(real, AMOUNT, [real_clip], names=["c"]).first()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import cents_sum, half_up_mean
 from ..functions.quantiles import exact_percentiles
 from ..functions.text import cut
+from ..session import materialize
 from .clean import CLEAN_AWARDS_SQL, KEY
 
 ZSCORE_THRESHOLD = 3.0
@@ -125,7 +126,8 @@ def category_profile(
     The top categories are chosen from counts first, so the percentile work
     touches only their rows.
     """
-    chosen = top_categories(clean, min_records, top).withColumnRenamed("naics_code", "_code")
+    clean = materialize(clean.select("naics_code", "total_dollars_obligated"))
+    chosen = materialize(top_categories(clean, min_records, top)).withColumnRenamed("naics_code", "_code")
     rows = clean.where(F.col("total_dollars_obligated") > 0).join(
         F.broadcast(chosen.select("_code")), F.col("naics_code").eqNullSafe(F.col("_code")), "left_semi"
     )

@@ -83,3 +83,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of `job`, never shared with another run."""
     return os.path.join(checkpoint_root(spark), "spendlens", job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Checkpoint `df` to the shared folder and return the stored copy.
+
+    Used where an operator makes several passes over a narrow projection
+    (percentile brackets, histogram ranges): the upstream plan then runs once,
+    and a lost executor recomputes from the stored rows, not from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

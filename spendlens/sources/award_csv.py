@@ -95,16 +95,33 @@ def csv_files(folder: str) -> list[str]:
     return sorted(out)
 
 
+def _leading_files(raw: DataFrame, n: int) -> DataFrame:
+    """Rows of the earliest files that together hold at least `n` rows.
+
+    Row counts per file are one small aggregate (one row per delivered file);
+    keeping only the leading files bounds the top-k below by `n` plus one file.
+    """
+    counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).orderBy("source_file").collect()
+    seen, last = 0, None
+    for r in counts:
+        seen += r["rows"]
+        last = r["source_file"]
+        if seen >= n:
+            break
+    return raw if last is None else raw.where(F.col("source_file") <= F.lit(last))
+
+
 def sample_awards(raw: DataFrame, n: int = 50_000) -> DataFrame:
     """The first `n` raw rows in delivery order (file name, then line), all columns unchanged.
 
-    A bounded top-k: each partition keeps its first `n` rows and one task
-    merges them, so the cost is set by `n`, not by the feed.  A feed without
+    Only the leading files that hold the first `n` rows are read into a
+    bounded top-k (each partition keeps at most `n` rows, one task merges),
+    so the cost is set by `n`, not by the size of the feed.  A feed without
     recipient_name_raw gets it copied from recipient_name; other absent raw
     columns are NULL.
     """
     cols = set(raw.columns)
-    filled = raw
+    filled = _leading_files(raw, n)
     for c in RAW_AWARD_COLUMNS:
         if c not in cols:
             filled = filled.withColumn(

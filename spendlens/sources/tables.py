@@ -43,8 +43,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing the raw text is the costly narrow work; a small feed stored as one
+    row group would otherwise be parsed by one task.  A large feed has many
+    splits and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def award_feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "award_feed").select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
+    return spread(read_table(spark, root, "award_feed").select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS))
 
 
 def loaded_vendors(spark: SparkSession, root: str) -> DataFrame:
