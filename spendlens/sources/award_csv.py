@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ..session import materialize
 from .tables import DELIVERY_ORDER, POSITION_COLUMNS, RAW_AWARD_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -77,13 +78,16 @@ def read_awards_csv(spark: SparkSession, paths: list[str]) -> CsvRead:
     splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"], "inner").withColumn(
-        "source_line", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long")
+    numbered = raw.join(splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"], "inner").select(
+        *RAW_AWARD_COLUMNS, CORRUPT, "source_file",
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long").alias("source_line"),
     )
+    # The text is parsed once into columnar storage; both outputs read that copy
+    # (Spark also refuses CSV queries that would need only the corrupt-record column).
+    parsed = materialize(numbered)
     bad = F.col(CORRUPT).isNotNull()
-    rows = numbered.where(~bad).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
-    # The parsed key rides along: Spark refuses a CSV query whose only data column is the corrupt text.
-    malformed = numbered.where(bad).select("source_file", "source_line", F.col(CORRUPT).alias("text"), RAW_AWARD_COLUMNS[0])
+    rows = parsed.where(~bad).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
+    malformed = parsed.where(bad).select("source_file", "source_line", F.col(CORRUPT).alias("text"), RAW_AWARD_COLUMNS[0])
     return CsvRead(rows, malformed, missing)
 
 
