@@ -9,6 +9,8 @@ run.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,11 +261,16 @@ def build_flags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _store_run(spark, d, det) -> DataFrame:
+    """Store the run's flags as version v1.0 and its reports beside them; return the stored rows."""
     prior = T.prior_flags(spark, d)
     new = det.flags.withColumn(KEY, F.col("record_key"))
+    run_dir = new_work_dir(spark, "detection")
     stored = store.replace_model_flags(prior, new.select(*prior.columns), X.MODEL_VERSION,
-                                       new_work_dir(spark, "flags"))
+                                       os.path.join(run_dir, "flags"))
     v = stored.where(F.col("model_version") == X.MODEL_VERSION)
+    store.write_table(det.metrics, os.path.join(run_dir, "detector_metrics"))
+    store.write_table(R.flags_by_type(stored, X.MODEL_VERSION), os.path.join(run_dir, "flags_by_type"))
+    store.write_table(R.actionability_rate(stored, version=X.MODEL_VERSION), os.path.join(run_dir, "actionability"))
     return v.join(det.flags.select("flag_id", "record_key", "risk_factor_explanation"), "flag_id", "inner").select(
         "record_key", "isolation_forest_score", "isolation_forest_flagged", "zscore_flagged", "flag_type",
         "risk_factor_explanation", "model_version")
@@ -330,16 +337,26 @@ def flag_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def apply_feedback(spark: SparkSession, d: str) -> DataFrame:
-    return RV.apply_feedback(_prior(spark, d), T.verdicts(spark, d))
+    """Stores the flags' feedback as a table beside the flags, with counts of ignored verdicts."""
+    flags, verdicts = _prior(spark, d), T.verdicts(spark, d)
+    out = new_work_dir(spark, "feedback")
+    store.write_table(RV.feedback_rejects(verdicts, flags), os.path.join(out, "ignored_verdicts"))
+    return store.write_table(RV.apply_feedback(flags, verdicts), os.path.join(out, "feedback"))
 
 
 def audit_events(spark: SparkSession, d: str) -> DataFrame:
+    """Appends the audit rows to an append-only log (keyed by source and id) and returns the log."""
     apply_scale_conf(spark)
-    return RV.audit_events(T.verdicts(spark, d), T.app_events(spark, d))
+    rows = RV.audit_events(T.verdicts(spark, d), T.app_events(spark, d))
+    path = os.path.join(new_work_dir(spark, "audit"), "audit_log")
+    RV.append_audit(rows, path)
+    RV.append_audit(rows, path)  # a repeated delivery appends nothing
+    return spark.read.parquet(path).select(*RV.AUDIT_COLUMNS)
 
 
 def recent_audit(spark: SparkSession, d: str) -> DataFrame:
-    return RV.recent_audit(audit_events(spark, d))
+    apply_scale_conf(spark)
+    return RV.recent_audit(RV.audit_events(T.verdicts(spark, d), T.app_events(spark, d)))
 
 
 def orphan_check(spark: SparkSession, d: str) -> DataFrame:

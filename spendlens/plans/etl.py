@@ -76,7 +76,9 @@ def run_etl(raw: DataFrame, loaded_vendors: DataFrame, folder: str, preset: str
     tables = store.read_star_schema(raw.sparkSession, folder)
     zscored = E.with_category_zscores(load.clean)
     synthetic = tables["records"].where(F.col("is_synthetic_anomaly"))
-    summary = Q.load_summary(raw, load.clean, loaded_vendors, load.new_vendors, zscored, synthetic)
+    summary = store.write_table(
+        Q.load_summary(raw, load.clean, loaded_vendors, load.new_vendors, zscored, synthetic),
+        os.path.join(folder, "load_summary"))
     return StoredLoad(load, tables, counts, summary)
 
 

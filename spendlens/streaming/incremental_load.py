@@ -10,6 +10,7 @@ recomputed over everything loaded once the stream has caught up.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,14 @@ class LoadPaths:
     def vendors(self) -> str:
         return os.path.join(self.root, "vendors")
 
+    @property
+    def contracts(self) -> str:
+        return os.path.join(self.root, "contracts")
+
+    @property
+    def derived(self) -> str:
+        return os.path.join(self.root, "derived")
+
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
@@ -61,6 +70,7 @@ def load_batch(batch: DataFrame, batch_id: int, loaded_vendors: DataFrame, paths
     new_vendors = S.build_vendors(clean, stored_vendors).persist()
     records = S.build_records(clean, stored_vendors, new_vendors)
     write_batch(new_vendors, paths.vendors, BATCH, bid)
+    write_batch(S.build_contracts(clean), paths.contracts, BATCH, bid)
     write_batch(records, paths.records, BATCH, bid)
     new_vendors.unpersist()
 
@@ -110,3 +120,13 @@ def enrich_loaded(spark: SparkSession, root: str, loaded_vendors: DataFrame) ->
         "category_zscores": E.category_zscores(clean_like),
     }
 
+
+def store_enrichment(spark: SparkSession, root: str, loaded_vendors: DataFrame) -> dict[str, str]:
+    """Write the recomputed frequencies and z-scores to a new folder under `root`; returns their paths."""
+    out = {}
+    folder = os.path.join(LoadPaths(root).derived, uuid.uuid4().hex)
+    for name, df in enrich_loaded(spark, root, loaded_vendors).items():
+        out[name] = os.path.join(folder, name)
+        df.write.parquet(out[name])
+    return out
+
