@@ -20,7 +20,7 @@ from ..sources.tables import DELIVERY_ORDER
 KEY = "contract_award_unique_key"
 MIN_CONTRACT_VALUE = "1.00"
 
-# Reference SQL (DuckDB) for the cleaning steps; the other reference queries
+# Expected-result SQL (DuckDB) for the cleaning steps; the other expected-result queries
 # build on CLEAN_AWARDS_SQL as a common table expression.
 WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
 DUCK_TRIM = "regexp_replace({c}, '^" + WS.replace("{", "{{").replace("}", "}}") + "+|" + WS.replace("{", "{{").replace("}", "}}") + "+$', '', 'g')"

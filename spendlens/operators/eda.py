@@ -234,7 +234,7 @@ def eda_summary(zscored: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exploratory tables.
+# Expected-result SQL (DuckDB) for the exploratory tables.
 _C = f"({CLEAN_AWARDS_SQL})"
 
 AMOUNT_PROFILE_SQL = f"""
@@ -307,7 +307,7 @@ FROM c JOIN z USING (contract_award_unique_key)
 
 
 def histogram_sql(values_sql: str, bins: int, count_name: str = "count") -> str:
-    """Reference SQL for `equal_width_histogram` over the column `x` of `values_sql`."""
+    """Expected-result SQL for `equal_width_histogram` over the column `x` of `values_sql`."""
     return f"""
 WITH v AS ({values_sql}), r AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
 b AS (SELECT CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((x - lo) / ((hi - lo) / {bins})) AS INTEGER), {bins - 1})

@@ -108,7 +108,7 @@ def detection_coverage(clean: DataFrame, flags: DataFrame, version: str = "v1.0"
     )
 
 
-# Reference SQL (DuckDB) for the checks.
+# Expected-result SQL (DuckDB) for the checks.
 _CLEAN = CLEAN_AWARDS_SQL
 _FBV = DUCK_TRIM.format(c="feedback")
 

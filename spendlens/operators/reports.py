@@ -207,7 +207,7 @@ def flag_report(details: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the report queries.
+# Expected-result SQL (DuckDB) for the report queries.
 
 _FB = DUCK_TRIM.format(c="analyst_feedback")
 

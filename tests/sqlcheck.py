@@ -1,4 +1,4 @@
-"""Comparison of job results with reference SQL run by DuckDB over the same tables."""
+"""Comparison of job results with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Flag types and explanation texts on hand-built flagged rows."""
+"""Flag types and explanation texts on hand-built flagged rows (values made up for the tests)."""
 
 from spendlens.operators import explain as X
 

@@ -1,10 +1,10 @@
-"""The stored load against reference SQL, and the approximate variants against exact answers."""
+"""The stored load against expected-result SQL, and the approximate variants against exact answers."""
 
 import bisect
 
 from pyspark.sql import functions as F
 
-from oracle import compare, duck
+from sqlcheck import compare, duck
 from spendlens import jobs
 from spendlens.operators import clean as CL
 from spendlens.operators import enrich as EN
