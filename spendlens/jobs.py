@@ -186,7 +186,8 @@ def inject_sample_profile(spark: SparkSession, d: str, n: int = 50_000) -> DataF
 # Detection -------------------------------------------------------------------
 
 def analysis_frame(spark: SparkSession, d: str) -> DataFrame:
-    return _frame(spark, d).select(*FT.ANALYSIS_COLUMNS)
+    """The detectors' input, listed by record key (a range-partitioned sort)."""
+    return _frame(spark, d).select(*FT.ANALYSIS_COLUMNS).orderBy("record_key")
 
 
 def engineer_features(spark: SparkSession, d: str) -> DataFrame:
