@@ -11,10 +11,12 @@ sys.path.insert(0, os.path.dirname(__file__))
 def spark():
     from spendlens.session import build_session
 
-    ckpt = tempfile.mkdtemp(prefix="spendlens-test-")
-    s = build_session("local[*]", app_name="spendlens-tests", **{
-        "spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": ckpt})
+    s = build_session("local[*]", app_name="spendlens-tests", **{"spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
+    if not s.conf.get("spark.checkpoint.dir", None):
+        ckpt = tempfile.mkdtemp(prefix="spendlens-test-")
+        s.conf.set("spark.checkpoint.dir", ckpt)
+        s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()
 
