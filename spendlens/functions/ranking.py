@@ -24,14 +24,14 @@ def with_position(df: DataFrame, *order: Column | str, name: str = "position") -
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, seen = {}, 0
-    for r in sorted(sizes, key=lambda r: r["_part"]):
-        offsets[r["_part"]] = seen
-        seen += r["n"]
-    offset = F.lit(0)
-    for part, off in offsets.items():
-        offset = F.when(F.col("_part") == part, F.lit(off)).otherwise(offset)
+    sizes = {r["_part"]: r["n"] for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, seen = [], 0
+    for part in range(max(sizes) + 1 if sizes else 0):
+        offsets.append(seen)
+        seen += sizes.get(part, 0)
+    # One number per partition, looked up by partition index.
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
+                          F.col("_part") + 1)
     index = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return ordered.withColumn(name, (offset + index + 1).cast("long")).drop("_part", "_row")
 
