@@ -63,6 +63,8 @@ def load_batch(batch: DataFrame, batch_id: int, loaded_vendors: DataFrame, paths
     seen = others(spark, paths.records, BATCH, bid)
     if seen is not None:
         clean = clean.join(seen.select(C.KEY), C.KEY, "left_anti")
+    # Three tables are written from this batch's unseen awards; keep them for the batch.
+    clean = clean.persist()
     stored_vendors = loaded_vendors.select("vendor_id", "recipient_name")
     earlier = others(spark, paths.vendors, BATCH, bid)
     if earlier is not None:
@@ -73,6 +75,7 @@ def load_batch(batch: DataFrame, batch_id: int, loaded_vendors: DataFrame, paths
     write_batch(S.build_contracts(clean), paths.contracts, BATCH, bid)
     write_batch(records, paths.records, BATCH, bid)
     new_vendors.unpersist()
+    clean.unpersist()
 
 
 def start_incremental_load(
