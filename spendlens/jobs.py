@@ -351,7 +351,6 @@ def audit_events(spark: SparkSession, d: str) -> DataFrame:
     rows = RV.audit_events(T.verdicts(spark, d), T.app_events(spark, d))
     path = os.path.join(new_work_dir(spark, "audit"), "audit_log")
     RV.append_audit(rows, path)
-    RV.append_audit(rows, path)  # a repeated delivery appends nothing
     return spark.read.parquet(path).select(*RV.AUDIT_COLUMNS)
 
 
