@@ -215,7 +215,7 @@ def cleaning_rejects(raw: DataFrame, minimum: str | float = MIN_CONTRACT_VALUE)
     # combined aggregate, so a key repeated in a third of the feed is not one task.
     surviving = _surviving(raw, minimum).select(KEY, "source_file", "source_line")
     copies = surviving.groupBy(KEY, "source_file", "source_line").agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = surviving.groupBy(KEY).agg(F.min(F.struct("source_file", "source_line")).alias("_first"))
+    firsts = copies.groupBy(KEY).agg(F.min(F.struct("source_file", "source_line")).alias("_first"))
     is_first = (F.col("_first.source_file") == F.col("source_file")) & (F.col("_first.source_line") == F.col("source_line"))
     extra = copies.join(firsts, KEY, "inner").withColumn(
         "_extra", F.col("_copies") - F.when(is_first, 1).otherwise(0))
