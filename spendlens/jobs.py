@@ -105,7 +105,7 @@ def cleaning_rejects(spark: SparkSession, d: str) -> DataFrame:
     rejects = C.cleaning_rejects(_feed(spark, d))
     path = new_work_dir(spark, "quarantine")
     C.write_rejects(rejects, path)
-    return spark.read.parquet(path).select(KEY, "source_file", "source_line", "reason")
+    return C.read_rejects(spark, path).select(KEY, "source_file", "source_line", "reason")
 
 
 # Enrichment ----------------------------------------------------------------

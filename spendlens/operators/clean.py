@@ -233,7 +233,13 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 def write_rejects(rejects: DataFrame, path: str) -> DataFrame:
     """Store the quarantined rows (partitioned by reason) and return their counts per reason."""
     rejects.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return reject_counts(rejects.sparkSession.read.parquet(path))
+    return reject_counts(read_rejects(rejects.sparkSession, path))
+
+
+def read_rejects(spark, path: str) -> DataFrame:
+    """The quarantine table; the schema is given so an empty quarantine (no files) reads as no rows."""
+    schema = "contract_award_unique_key string, source_file string, source_line bigint, reason string"
+    return spark.read.schema(schema).parquet(path)
 
 
 DROP_INCOMPLETE_SQL = """

@@ -81,7 +81,8 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None, part
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given: a partitioned write of no rows leaves no files to infer it from.
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def star_paths(folder: str) -> dict[str, str]:
