@@ -75,9 +75,9 @@ class Load:
     variants: DataFrame  # injected vendor variants
 
 
-def _real_rows(clean: DataFrame, frequency: DataFrame, lookup: DataFrame) -> DataFrame:
+def _real_rows(clean: DataFrame, vendor_info: DataFrame) -> DataFrame:
     z = E.with_category_zscores(clean).withColumn("recipient_name", cut("recipient_name", E.NAME_WIDTH))
-    with_vendor = z.join(lookup, "recipient_name", "inner").join(frequency, "recipient_name", "left")
+    with_vendor = z.join(vendor_info, "recipient_name", "inner")
     pos = row_position_id("source_file", "source_line")
     return with_vendor.select(
         F.col(KEY).alias("record_key"),
@@ -156,7 +156,9 @@ def build_load(
     new_vendors = S.build_vendors(clean, loaded_vendors)
     lookup = S.vendor_lookup(new_vendors, loaded_vendors)
     frequency = E.vendor_frequency(clean, loaded_vendors)
-    real = _real_rows(clean, frequency, lookup)
+    # Id and frequency per vendor name, so record-sized rows are joined on the name once.
+    vendor_info = lookup.join(frequency, "recipient_name", "left")
+    real = _real_rows(clean, vendor_info)
     if preset == "full":
         values = I.value_outliers(clean, seed=seed)
         variants = I.vendor_duplicates(clean, frequency, loaded_vendors)
@@ -167,8 +169,8 @@ def build_load(
     else:
         raise ValueError(f"unknown injection preset {preset!r}")
     value_rows = values.withColumn("recipient_name", cut("recipient_name", E.NAME_WIDTH)).join(
-        lookup, "recipient_name", "inner"
-    ).join(frequency, "recipient_name", "left")
+        vendor_info, "recipient_name", "inner"
+    )
     wide = real.unionByName(
         _synthetic_rows(value_rows, "recipient_name", F.col("vendor_id"), F.col("vendor_frequency"))
     ).unionByName(
