@@ -99,20 +99,21 @@ def csv_files(folder: str) -> list[str]:
     return sorted(out)
 
 
-def _leading_files(raw: DataFrame, n: int) -> DataFrame:
-    """Rows of the earliest files that together hold at least `n` rows.
+def _leading_files(raw: DataFrame, n: int) -> tuple[DataFrame, bool]:
+    """Rows of the earliest files that together hold at least `n` rows, and whether that is all rows.
 
     Row counts per file are one small aggregate (one row per delivered file);
     keeping only the leading files bounds the top-k below by `n` plus one file.
     """
     counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).orderBy("source_file").collect()
-    seen, last = 0, None
-    for r in counts:
+    seen, last, whole = 0, None, True
+    for i, r in enumerate(counts):
         seen += r["rows"]
         last = r["source_file"]
         if seen >= n:
+            whole = i == len(counts) - 1 and seen == n
             break
-    return raw if last is None else raw.where(F.col("source_file") <= F.lit(last))
+    return (raw if last is None or whole else raw.where(F.col("source_file") <= F.lit(last))), whole
 
 
 def sample_awards(raw: DataFrame, n: int = 50_000) -> DataFrame:
@@ -125,10 +126,12 @@ def sample_awards(raw: DataFrame, n: int = 50_000) -> DataFrame:
     columns are NULL.
     """
     cols = set(raw.columns)
-    filled = _leading_files(raw, n)
+    filled, whole = _leading_files(raw, n)
     for c in RAW_AWARD_COLUMNS:
         if c not in cols:
             filled = filled.withColumn(
                 c, F.col("recipient_name") if c == "recipient_name_raw" and "recipient_name" in cols
                 else F.lit(None).cast("string"))
-    return filled.orderBy(*DELIVERY_ORDER).limit(n).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
+    ordered = filled.orderBy(*DELIVERY_ORDER)
+    # When the sample covers the feed there is no top-k: its buffer would be sized by `n`.
+    return (ordered if whole else ordered.limit(n)).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)

@@ -65,3 +65,15 @@ def test_flag_replacement_keeps_other_versions(spark, tiny, tmp_path):
     empty = store.replace_model_flags(flags, new.limit(0), "v1.0", str(tmp_path / "t2"))
     assert empty.where("model_version = 'v1.0'").count() == 0
     assert os.path.isdir(tmp_path / "t2")
+
+
+def test_sample_boundaries(spark, tiny):
+    from spendlens.sources.tables import award_feed
+
+    feed = award_feed(spark, tiny)
+    first_file = feed.agg(F.min("source_file")).first()[0]
+    n_first = feed.where(F.col("source_file") == first_file).count()
+    exact = award_csv.sample_awards(feed, n_first).collect()
+    assert len(exact) == n_first and {r["source_file"] for r in exact} == {first_file}
+    everything = award_csv.sample_awards(feed, 10**9).count()
+    assert everything == feed.count()
