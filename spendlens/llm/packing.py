@@ -173,7 +173,7 @@ def pack_documents(
 
         def documents() -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
             for batch in batches:
-                ids = token_ids(batch[text].to_pylist(), tokenizer)
+                ids = token_ids(batch[text], tokenizer)
                 yield batch.select(list(keys)), (np.append(x, closing) for x in ids)
 
         yield from pack_stream(documents(), sentence_end_ids(tokenizer), size, TaskContext.get().partitionId() << 33)

@@ -1,10 +1,11 @@
 """Token ids and counts of whole texts.
 
-Most text repeats a modest vocabulary, while running a subword merge costs
-about a microsecond a byte.  Texts are therefore cut where the tokenizer always cuts as
-well, such as before white space that follows other text, and a distinct piece
-is encoded once per Python worker.  Joining the pieces' ids gives exactly the
-ids of the whole text.
+Most text repeats a vocabulary, while running a subword merge costs about a
+microsecond a byte.  Texts are therefore cut where the tokenizer always cuts as
+well: before white space that follows other text, and between an ASCII letter and
+a mark.  A distinct piece is encoded once per Python worker and found again by the
+64-bit hash of its bytes.  Joining the pieces' ids gives exactly the ids of the
+whole text.
 """
 
 from __future__ import annotations
@@ -12,53 +13,38 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-# White space in the sense of the tokenizers' own patterns, letters that stand
-# alone in any of their normal forms, and marks that end a run of letters.
-_SPACE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-_MARK = "!-&(-/:-@\\[-`{-~"
-_PIECE = re.compile(
-    f" ?[{_LETTER}]+(?=[{_SPACE}{_MARK}]|\\Z)|[{_MARK}]+(?=[{_SPACE}]|\\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
-)
-_CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
-
-SLICE_CHARS = 1 << 20  # longer texts are encoded in slices of about this length
-GROUP_CHARS = 1 << 20  # texts are encoded in groups of about this much text
-CACHED_PIECES = 1_000_000
-CACHED_PIECE_CHARS = 40
-
-
-def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
-    """The text in slices of about `size`, cut only where no token can span the cut."""
-    start = 0
-    while len(text) - start > size:
-        cut = _CUT.search(text, start + size)
-        if cut is None:
-            break
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
-def groups(texts: list[str], size: int = GROUP_CHARS) -> Iterator[list[tuple[int, str]]]:
-    """(text number, slice) pairs in groups of about equal length, so a batch's cost follows its bytes."""
-    group, held = [], 0
-    for i, text in enumerate(texts):
-        for part in slices(text):
-            group.append((i, part))
-            held += len(part)
-            if held >= size:
-                yield group
-                group, held = [], 0
-    if group:
-        yield group
+from spendlens.llm import words as W
+
+KNOWN_PIECES = 4_000_000  # about 30 bytes each
+
+_BYTE = np.arange(256)
+_SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
+_LETTER = ((_BYTE >= 65) & (_BYTE <= 90)) | ((_BYTE >= 97) & (_BYTE <= 122))
+_VISIBLE = (_BYTE > 32) & (_BYTE < 127)
+_MARK = _VISIBLE & ~_LETTER & ~((_BYTE >= 48) & (_BYTE <= 57)) & (_BYTE != ord("'"))
+# First bytes of two, three and four-byte characters that are never white space.
+_LEAD2, _LEAD3, _LEAD4 = (_BYTE >= 0xC3) & (_BYTE < 0xE0), (_BYTE == 0xE0) | ((_BYTE >= 0xE4) & (_BYTE < 0xF0)), _BYTE >= 0xF0
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each piece begins: at the cuts described above and at every row."""
+    if not len(data):
+        return np.zeros(0, np.int64)
+    lead = [np.zeros(len(data), bool) for _ in range(3)]
+    for k, table in enumerate((_LEAD2, _LEAD3, _LEAD4)):
+        lead[k][k + 2 :] = table[data[: -(k + 2)]]
+    after_text = np.append(False, _VISIBLE[data[:-1]]) | (np.append(False, data[:-1] >= 0x80) & (lead[0] | lead[1] | lead[2]))
+    cut = (_SPACE[data] & after_text) | (_MARK[data] & np.append(False, _LETTER[data[:-1]]))
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(cut)
 
 
 def cuts_at_white_space(spec: dict) -> bool:
@@ -78,13 +64,44 @@ def cuts_at_white_space(spec: dict) -> bool:
     return bool((own_pattern or drops_space) and plain and known)
 
 
+class Pieces:
+    """Ids of known pieces by hash, in sorted runs that are merged as they grow."""
+
+    def __init__(self) -> None:
+        self.runs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # hashes, first id, number of ids
+        self.ids = np.zeros(1 << 16, "<u4")
+        self.used = 0
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First id and number of ids of each hash; -1 ids if unknown."""
+        first, count = np.zeros(len(hashes), np.int64), np.full(len(hashes), -1, np.int64)
+        for known, at, n in self.runs:
+            i = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            same = known[i] == hashes
+            first[same], count[same] = at[i[same]], n[i[same]]
+        return first, count
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """`hashes` are sorted and new."""
+        if sum(len(r[0]) for r in self.runs) > KNOWN_PIECES:
+            self.__init__()
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.append(self.ids, np.zeros(len(self.ids) + len(ids), "<u4"))
+        self.ids[self.used : self.used + len(ids)] = ids
+        run = (hashes, self.used + np.cumsum(counts) - counts, counts)
+        self.used += len(ids)
+        while self.runs and len(self.runs[-1][0]) < 2 * len(run[0]):
+            both = [np.concatenate(x) for x in zip(self.runs.pop(), run, strict=True)]
+            order = np.argsort(both[0], kind="stable")
+            run = tuple(x[order] for x in both)
+        self.runs.append(run)
+
+
 class Encoder:
     """Encodes texts with a tokenizer file: `.json` of tokenizers, `.model` of sentencepiece."""
 
-    def __init__(self, path: str, keep: Callable[[np.ndarray, np.ndarray, np.ndarray], list]):
-        """`keep` turns ids and the start and end of each piece in them into one value a piece."""
-        self.keep = keep
-        self.cache: dict[str, object] = {}
+    def __init__(self, path: str):
+        self.known = Pieces()
         self.specials: dict[str, int] = {}
         if path.endswith(".model"):
             import sentencepiece
@@ -98,83 +115,80 @@ class Encoder:
 
             with open(path, encoding="utf-8") as f:
                 spec = json.load(f)
-            self.in_pieces = cuts_at_white_space(spec)
             self.specials = {t["content"]: t["id"] for t in spec.get("added_tokens", []) if t["special"] and not t["normalized"]}
+            self.in_pieces = cuts_at_white_space(spec) and bool(self.specials)
             model = Tokenizer.from_file(path)
             model.no_truncation()
             model.no_padding()
             self.encode = lambda text: model.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def whole(self, text: str) -> object:
-        ids = np.array(self.encode(text), "<u4")
-        return self.keep(ids, np.array([0]), np.array([len(ids)]))[0]
-
-    def many(self, pieces: list[str]) -> dict[str, object]:
-        """Each piece's value.  One call encodes them all, with a special token between any two."""
-        apart = [p for p in pieces if any(s in p for s in self.specials)] if self.specials else pieces
-        out = {p: self.whole(p) for p in apart}
-        joined = [p for p in pieces if p not in out]
-        if joined:
-            between, its_id = next(iter(self.specials.items()))
-            ids = np.array(self.encode(between.join(joined)), "<u4")
-            ends = np.append(np.flatnonzero(ids == its_id), len(ids))
-            out.update(zip(joined, self.keep(ids, np.append(0, ends[:-1] + 1), ends), strict=True))
-        return out
-
-    def __call__(self, texts: list[str]) -> Iterator[tuple[int, list]]:
-        """(text number, kept values of consecutive pieces); a long text comes in several parts."""
-        if not self.in_pieces:
-            yield from ((i, [self.whole(text)]) for i, text in enumerate(texts))
-            return
-        for group in groups(texts):
-            cut = [_PIECE.findall(part) for _, part in group]
-            new = [p for p in set().union(*cut) if p not in self.cache]
-            self.cache.update(self.many(new))
-            for (i, _), pieces in zip(group, cut, strict=True):
-                yield i, list(map(self.cache.__getitem__, pieces))
-            full = len(self.cache) > CACHED_PIECES
-            for piece in new:
-                if full or len(piece) > CACHED_PIECE_CHARS:
-                    del self.cache[piece]
-
-
-_encoders: dict[tuple[str, str], Encoder] = {}
-
-
-def _counts(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
-    return (ends - starts).tolist()
-
-
-def _ids(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    held = ids.tobytes()
-    return [held[s:e] for s, e in zip((4 * starts).tolist(), (4 * ends).tolist(), strict=True)]
-
-
-def _shared(path: str, keep: Callable) -> Encoder:
+    def _learn(self, pieces: list[str], hashes: np.ndarray) -> None:
+        """Encode new pieces in one call, with a special token between any two."""
+        between, its_id = next(iter(self.specials.items()))
+        ids = np.array(self.encode(between.join(pieces)), "<u4")
+        ends = np.append(np.flatnonzero(ids == its_id), len(ids))
+        self.known.add(hashes, ids[ids != its_id], np.diff(ends, prepend=-1) - 1)
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For rows in blocks of about equal size: the first id and number of ids of each piece in
+        `known.ids`, and the rows + 1 positions of the rows' pieces."""
+        data, offsets = W.row_bytes(texts)
+        first = 0
+        while first < len(offsets) - 1:
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + W.BLOCK_BYTES, side="right")) - 1)
+            yield self._block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+            first = last
+
+    def _block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts = piece_starts(data, offsets)
+        whole = not self.in_pieces
+        if self.in_pieces:
+            held = data.tobytes()
+            whole = any(s.encode() in held for s in self.specials)
+        if whole:
+            starts = np.unique(offsets[:-1][np.diff(offsets) > 0])
+        ends = np.append(starts[1:], len(data))
+        hashes, at, inverse = np.unique(W.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        first, count = self.known.find(hashes)
+        new = np.flatnonzero(count < 0)
+        if len(new):
+            texts = [data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)]
+            if whole:
+                ids = [np.array(self.encode(t), "<u4") for t in texts]
+                self.known.add(hashes[new], np.concatenate(ids), np.array([len(i) for i in ids], np.int64))
+            else:
+                self._learn(texts, hashes[new])
+            missing = count < 0
+            first[missing], count[missing] = self.known.find(hashes[missing])
+        return first[inverse], count[inverse], np.searchsorted(starts, offsets)
+
+
+_encoders: dict[str, Encoder] = {}
+
+
+def _shared(path: str) -> Encoder:
     """One encoder per Python worker, kept between tasks with the pieces it has seen."""
-    if (path, keep.__name__) not in _encoders:
-        _encoders[path, keep.__name__] = Encoder(path, keep)
-    return _encoders[path, keep.__name__]
+    if path not in _encoders:
+        _encoders[path] = Encoder(path)
+    return _encoders[path]
 
 
-def count_tokens(texts: list[str], path: str) -> np.ndarray:
-    """The number of tokens of each text."""
-    out = np.zeros(len(texts), np.int64)
-    for i, counts in _shared(path, _counts)(texts):
-        out[i] += sum(counts)
-    return out
+def count_tokens(texts: pa.Array, path: str) -> np.ndarray:
+    """The number of tokens of each text; null texts have none."""
+    out = [np.zeros(0, np.int64)]
+    for _, counts, rows in _shared(path)(texts):
+        out.append(np.diff(np.append(0, np.cumsum(counts))[rows]))
+    return np.concatenate(out)
 
 
-def token_ids(texts: list[str], path: str) -> Iterator[np.ndarray]:
+def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     """The ids of each text as little-endian unsigned 32-bit integers."""
-    at, held = 0, []
-    for i, parts in _shared(path, _ids)(texts):
-        if i > at:
-            yield np.frombuffer(b"".join(held), "<u4")
-            at, held = i, []
-        held += parts
-    if texts:
-        yield np.frombuffer(b"".join(held), "<u4")
+    encoder = _shared(path)
+    for first, counts, rows in encoder(texts):
+        upto = np.append(0, np.cumsum(counts))
+        ids = encoder.known.ids[np.repeat(first - upto[:-1], counts) + np.arange(upto[-1])]
+        bounds = upto[rows].tolist()
+        yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
 
 
 def n_tokens(text: Column, path: str) -> Column:
@@ -184,9 +198,9 @@ def n_tokens(text: Column, path: str) -> Column:
     by every executor.
     """
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        return pd.Series(count_tokens(texts.fillna("").tolist(), path))
+    @F.arrow_udf(LongType())
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(count_tokens(texts, path))
 
     return count(text)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _PIECE = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
