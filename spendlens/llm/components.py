@@ -34,7 +34,8 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates large and small stars, which halves the distance to the root about
     every round; the pairs stay distributed, and only their digest is compared.
     """
-    now = stored(edges.select("a", "b").where("a != b").distinct(), "components")
+    # A small star first: it leaves about one pair a node, however many each has.
+    now = stored(_star(edges.select("a", "b").where("a != b").distinct(), large=False), "components")
     digest = None
     while True:
         now = stored(_star(_star(now, large=True), large=False), "components")

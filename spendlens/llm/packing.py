@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,7 @@ def pack_stream(
         yield batch
 
 
+@cache
 def sentence_end_ids(path: str) -> np.ndarray:
     """For each id of a tokenizers file, whether its token closes a sentence."""
     from tokenizers import Tokenizer

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 
 from spendlens.llm import words as W
 
-KNOWN_PIECES = 4_000_000  # about 30 bytes each
+KNOWN_PIECES = 1_500_000  # about 30 bytes each
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
-_PIECE = 1 << 20
+BLOCK_BYTES = 1 << 20
+_PIECE = 1 << 19
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
