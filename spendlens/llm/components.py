@@ -35,7 +35,8 @@ def components(edges: DataFrame) -> DataFrame:
     every round; the pairs stay distributed, and only their digest is compared.
     """
     # A small star first: it leaves about one pair a node, however many each has.
-    now = stored(_star(edges.select("a", "b").where("a != b").distinct(), large=False), "components")
+    now = stored(edges.select("a", "b").where("a != b").distinct(), "components")
+    now = stored(_star(now, large=False), "components")
     digest = None
     while True:
         now = stored(_star(_star(now, large=True), large=False), "components")

@@ -4,12 +4,14 @@ Two documents are linked when the Jaccard similarity of their distinct shingles
 reaches a threshold.  Linked sets differ in few elements, which gives each pair a
 key in common:
 
-* small sets list every subset that is left after removing as many elements as a
-  similar set may lack; similar sets have such a subset in common
-* large sets are dealt by hash into more parts than similar sets may differ in;
-  similar sets have an equal part, found by scanning the inverted list of parts
-
-Which of the two a size uses follows from their costs.  Equal sets are one node.
+* small sets list subsets of a fixed size: all but one element if similar sets may
+  differ by one, else every two of the parts that elements are dealt into by hash;
+  similar sets have such a subset in common
+* large sets are dealt into more parts than similar sets may differ in; similar
+  sets have an equal part, found by scanning the inverted lists of parts
+
+Listing subsets takes more keys, but fewer unlike sets share one.  Which of the two
+a size uses follows from their costs.  Equal sets are one node.
 Nodes that share keys form candidate groups; inside a group the links are tested
 on the sets themselves, in blocks of limited size, and only as many links are
 returned as it takes to connect the nodes.
@@ -18,6 +20,7 @@ returned as it takes to connect the nodes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -32,7 +35,6 @@ from spendlens.llm.components import components, stored
 SHINGLE_WORDS = 4
 PERCENT = 85
 LIST_LENGTH = 8  # sets read for each inverted list that a large set looks up, as a cost
-SPARE_PARTS = 4
 BLOCK_NODES = 1000  # sets of one block that are compared with each other and with another block
 _FILTER_BITS = 22
 
@@ -53,17 +55,9 @@ def most_different(size: int, percent: int) -> int:
     return (100 - percent) * (size + other) // (100 + percent)
 
 
-def subsets_listed(size: int, percent: int) -> int:
-    return sum(comb(size, k) for k in range((100 - percent) * size // 100 + 1))
-
-
-def lists_subsets(largest: int, percent: int) -> bool:
-    """Whether sets of up to `largest` elements are cheaper found by subsets than by inverted lists.
-
-    Only one element is ever removed; beyond that, subsets grow with a power of the size.
-    """
-    few = (100 - percent) * largest // 100 <= 1
-    return few and subsets_listed(largest, percent) <= LIST_LENGTH * (most_different(largest, percent) + 1 + SPARE_PARTS)
+def lists_subsets(parts: int) -> bool:
+    """Whether listing every two parts costs less than scanning the lists of single ones."""
+    return comb(parts + 1, 2) <= LIST_LENGTH * parts
 
 
 def set_keys(elements: np.ndarray, bounds: list[int], percent: int) -> np.ndarray:
@@ -76,25 +70,37 @@ def set_keys(elements: np.ndarray, bounds: list[int], percent: int) -> np.ndarra
         if c < 0:
             continue
         salt = np.uint64((c + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        if lists_subsets(bounds[c + 2] - 1, percent):
+        if (100 - percent) * (bounds[c + 2] - 1) < 200:
             total = values.sum(dtype=np.uint64)
             keys.append(W.mix(np.array([total]) + salt))
             if (100 - percent) * size >= 100:
                 keys.append(W.mix(total - values + salt))
             continue
-        parts = most_different(bounds[c + 1] - 1, percent) + 1 + SPARE_PARTS
-        edges = (np.arange(1, parts, dtype=np.uint64)) * np.uint64((1 << 64) // parts)
+        differ = most_different(bounds[c + 1] - 1, percent)
+        taken = 2 if lists_subsets(differ + 2) else 1
+        equal = taken + 1 + differ // 40  # parts that similar sets have in common at least
+        parts = differ + equal
+        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         at = np.concatenate([[0], np.searchsorted(elements, edges), [size]])
         sums = np.append(np.uint64(0), np.cumsum(values))
         filled = at[1:] > at[:-1]
-        part = np.arange(1, parts + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
-        keys.append(W.mix((sums[at[1:]] - sums[at[:-1]] + part + salt)[filled]))
-        # With so many empty parts, the equal ones might all be empty.
-        if parts - int(filled.sum()) > SPARE_PARTS:
+        own_parts = W.mix(sums[at[1:]] - sums[at[:-1]] + np.arange(1, parts + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+        if taken == 2:
+            first, second = _every_two(parts)
+            keys.append(W.mix(own_parts[first] + own_parts[second] + salt)[filled[first] | filled[second]])
+        else:
+            keys.append(W.mix(own_parts + salt)[filled])
+        # With as many empty parts, the equal ones might all be empty.
+        if parts - int(filled.sum()) >= equal:
             keys.append(W.mix(np.array([salt + np.uint64(1)])))
     return np.concatenate(keys)
 
 
+@cache
+def _every_two(parts: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(parts, 1)
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted hashes; a text of fewer words is one shingle."""
     for block in W.blocks(texts, W.ASCII_LOWER, W.NON_SPACE):
