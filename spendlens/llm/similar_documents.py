@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from spendlens.llm import words as W
 from spendlens.llm.components import components, stored
@@ -141,30 +141,27 @@ def _keyed(text: Column, size: int, percent: int) -> Column:
     return keyed(text)
 
 
-def _elements(text: Column, size: int) -> Column:
-    @F.arrow_udf(_SET)
-    def elements(texts: pa.Array) -> pa.Array:
-        sets = list(shingle_sets(texts, size))
-        nodes = pa.array([node_of(s) if len(s) else None for s in sets], pa.int64())
-        return pa.StructArray.from_arrays([nodes, pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "elements"])
-
-    return elements(text)
-
+def _sets_of(docs: DataFrame, wanted: DataFrame, text_col: str, size: int) -> DataFrame:
+    """`node` and `elements` of the rows whose doc_id is in `wanted`.
 
-def _rows_that_may_hold(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`docs` without most rows whose doc_id is not in `wanted`; a bitmap of fixed size, so some others stay."""
+    A bitmap of fixed size tells which rows to look at, so some others come along.
+    """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
-    found = wanted.select(place.alias("p")).distinct().toArrow()["p"].to_numpy()
     bits = np.zeros(1 << _FILTER_BITS, bool)
-    bits[found] = True
+    bits[wanted.select(place.alias("p")).distinct().toArrow()["p"].to_numpy()] = True
     sent = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
-    @F.arrow_udf(BooleanType())
-    def maybe(places: pa.Array) -> pa.Array:
+    @F.arrow_udf(_SET)
+    def elements(texts: pa.Array, places: pa.Array) -> pa.Array:
         p = places.to_numpy(zero_copy_only=False)
-        return pa.array((sent.value[p >> 3] >> (7 - (p & 7)).astype(np.uint8)) & 1 == 1)
+        asked = (sent.value[p >> 3] >> (7 - (p & 7)).astype(np.uint8)) & 1 == 1
+        nodes, sets = [None] * len(p), [None] * len(p)
+        for i, s in zip(np.flatnonzero(asked).tolist(), shingle_sets(texts.filter(pa.array(asked)), size), strict=True):
+            if len(s):
+                nodes[i], sets[i] = node_of(s), s.tobytes()
+        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "elements"])
 
-    return docs.where(maybe(place))
+    return docs.select(elements(F.col(text_col), place).alias("s")).select("s.*").where("node is not null")
 
 
 def links_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -239,8 +236,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     shared = keyed.select("node", F.explode("keys").alias("key")).withColumn("low", F.expr("min(node) over (partition by key)"))
     groups = stored(components(shared.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))), "similar_documents")
     wanted = groups.join(keyed.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = _rows_that_may_hold(docs.select("doc_id", text_col), wanted).select(_elements(F.col(text_col), size).alias("s")).select("s.*")
-    sets = sets.join(groups.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    sets = _sets_of(docs, wanted, text_col, size).join(groups.select("node"), "node", "left_semi").dropDuplicates(["node"])
     linked = components(similar_pairs(sets, groups, percent))
     rooted = keyed.join(linked, "node", "left").select("doc_id", "n", F.coalesce("root", "node").alias("root"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
