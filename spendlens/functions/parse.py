@@ -13,9 +13,9 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(18, 2)
 
 # Optional minus, digits, optionally a point followed by digits.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -1,19 +1,10 @@
 """Exact percentiles that never hold a whole group in one task.
 
-Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
-one hash map on the final task, which does not survive a group holding a third
-of a 100 TB table.  Here a mergeable sketch (``percentile_approx``) brackets
-each wanted rank first; one counting pass then fixes how many values lie below
-the bracket, and only the values inside the bracket (a few per ten thousand of
-the group) are sorted to pick the exact ranks.  Results equal linear
-interpolation at 0-based rank (n - 1) * p, the definition used by
-``percentile`` and DuckDB's ``quantile_cont``.  If a bracket ever misses its
-rank the group falls back to the whole range, so the answer stays exact.
-
-Groups are sized first.  When the largest group has at most
-``small_group_rows`` values, the exact ``percentile`` aggregate is bounded by
-that number and is used directly, which saves the bracketing passes on
-small inputs.
+Equal values are counted first, so a value that half of the rows share is one row
+from then on.  The distinct values are dealt out by range; running totals of their
+counts, within each range and over the ranges before it, give every value's ranks.
+Results equal linear interpolation at 0-based rank (n - 1) * p, the definition
+used by ``percentile`` and DuckDB's ``quantile_cont``.
 """
 
 from __future__ import annotations
@@ -27,143 +18,54 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], rkeys: Sequence[str]):
-    conds = [left[k].eqNullSafe(right[r]) for k, r in zip(keys, rkeys)]
-    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
-
-
-SMALL_GROUP_ROWS = 500_000
+def _ranked_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Distinct values per group with `_below` and `_upto`: rows before a value, and up to it, in (group, value) order."""
+    counts = materialize(
+        df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+        .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    # Stored with its range number: sampling the ranges again could give others.
+    ranges = materialize(counts.repartitionByRange(*by, "_v").withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy("_range").agg(F.sum("_c").alias("_t"))
+    before = totals.select("_range", (F.sum("_t").over(Window.orderBy("_range")) - F.col("_t")).alias("_before"))
+    # One row per shuffle partition, so its size has a bound.
+    upto = F.sum("_c").over(Window.partitionBy("_range").orderBy(*by, "_v")) + F.col("_before")
+    return ranges.join(F.broadcast(before), "_range").withColumn("_upto", upto).withColumn("_below", F.col("_upto") - F.col("_c"))
 
 
 def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = 10_000,
-    names: Sequence[str] | None = None,
-    small_group_rows: int = SMALL_GROUP_ROWS,
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), names: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per group of `by` with `n` and one double column per probability.
 
-    NULL values are ignored; groups without a non-NULL value are absent.
+    NULL values are ignored; groups without a non-NULL value are absent.  Without
+    `by` there is always one row, with `n` 0 and no percentiles if there are no values.
     """
     names = list(names) if names is not None else [f"p{i}" for i in range(len(probs))]
-    vals = materialize(df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    ))
-    largest = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= small_group_rows:
-        q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
-        return vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-            *by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
-        )
-    return _bracketed_percentiles(vals, "_v", probs, list(by), accuracy, names)
-
-
-def _bracketed_percentiles(df, value, probs, by, accuracy, names) -> DataFrame:
-    by = list(by)
-    whole = not by
-    if whole:
-        df = df.withColumn("_all", F.lit(0))
-        by = ["_all"]
-    probs = [float(p) for p in probs]
-    k = len(probs)
-    margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-
-    base = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-
-    # 1. Per group: size and a sketch bracket around every wanted rank.
-    sketch = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("_q"),
-    )
-    rkeys = [f"_k{i}" for i in range(len(by))]
-    sk = sketch.select(*[F.col(c).alias(r) for c, r in zip(by, rkeys)], "_n", "_q")
-    bounds = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("i"),
-                (F.lit(p) * (F.col("_n") - 1)).alias("r"),
-                (F.col("_q")[i] if lows[i] > 0.0 else F.lit(None).cast("double")).alias("lo"),
-                (F.col("_q")[k + i] if highs[i] < 1.0 else F.lit(None).cast("double")).alias("hi"),
-            )
-            for i, p in enumerate(probs)
-        ]
-    )
-    sk = sk.select(*rkeys, "_n", bounds.alias("_b"))
-
-    # 2. Exact count of values below each bracket, and a check that the bracket
-    #    really contains both ranks needed for the interpolation.
-    joined = base.join(sk, _null_safe_on(base, sk, by, rkeys), "inner")
-    counts = joined.groupBy(*rkeys).agg(
-        *[
-            F.sum(F.when(F.col("_v") < F.col("_b")[i]["lo"], 1).otherwise(0)).alias(f"_below{i}")
-            for i in range(k)
-        ],
-        *[
-            F.sum(F.when(F.col("_v") <= F.coalesce(F.col("_b")[i]["hi"], F.col("_v")), 1).otherwise(0)).alias(
-                f"_upto{i}"
-            )
-            for i in range(k)
-        ],
-    )
-    ckeys = [f"_c{i}" for i in range(len(rkeys))]
-    counts = counts.select(*[F.col(r).alias(c) for r, c in zip(rkeys, ckeys)], *[c for c in counts.columns if c not in rkeys])
-    stats = sk.join(counts, _null_safe_on(sk, counts, rkeys, ckeys), "inner").select(
-        *[sk[r] for r in rkeys],
-        sk["_n"],
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.col("_b")[i]["r"].alias("r"),
-                    F.when(ok, F.col("_b")[i]["lo"]).alias("lo"),
-                    F.when(ok, F.col("_b")[i]["hi"]).alias("hi"),
-                    F.when(ok, F.col(f"_below{i}")).otherwise(0).alias("below"),
-                )
-                for i in range(k)
-                for ok in [
-                    (F.col(f"_below{i}") <= F.floor(F.col("_b")[i]["r"]))
-                    & (F.col(f"_upto{i}") >= F.least(F.floor(F.col("_b")[i]["r"]) + 2, F.col("_n")))
-                ]
-            ]
-        ).alias("_b"),
-    )
-
-    # 3. Sort only the values inside each bracket and pick the two ranks.
-    cand = (
-        base.join(stats, _null_safe_on(base, stats, by, rkeys), "inner")
-        .select(*rkeys, "_v", F.explode("_b").alias("b"))
-        .where(
-            (F.col("b.lo").isNull() | (F.col("_v") >= F.col("b.lo")))
-            & (F.col("b.hi").isNull() | (F.col("_v") <= F.col("b.hi")))
-        )
-    )
-    w = Window.partitionBy(*rkeys, F.col("b.i")).orderBy("_v")
-    ranked = cand.withColumn("_g", F.col("b.below") + F.row_number().over(w) - 1).where(
-        (F.col("_g") == F.floor("b.r")) | (F.col("_g") == F.floor("b.r") + 1)
-    )
-    picked = ranked.groupBy(*rkeys, F.col("b.i").alias("_i"), F.col("b.r").alias("_r")).agg(
-        F.max(F.when(F.col("_g") == F.floor("b.r"), F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_g") == F.floor("b.r") + 1, F.col("_v"))).alias("_hi"),
-    )
-    interp = F.col("_lo") + (F.col("_r") - F.floor("_r")) * (F.coalesce("_hi", "_lo") - F.col("_lo"))
-    wide = picked.groupBy(*rkeys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_i"), interp.alias("v")))).alias("_vals")
-    )
-    wkeys = [f"_w{i}" for i in range(len(rkeys))]
-    wide = wide.select(*[F.col(r).alias(w) for r, w in zip(rkeys, wkeys)], "_vals")
-    out = stats.select(*rkeys, "_n").join(wide, _null_safe_on(stats, wide, rkeys, wkeys), "inner")
-    return out.select(
-        *[F.col(r).alias(c) for r, c in zip(rkeys, by) if not whole],
-        F.col("_n").alias("n"),
-        *[F.col("_vals")[i]["v"].alias(nm) for i, nm in enumerate(names)],
-    )
+    ranked = _ranked_values(df, value, by)
+    sizes = ranked.groupBy(*by).agg(F.sum("_c").alias("n"), F.min("_below").alias("_first")).where("n > 0")
+    if by:
+        sizes = sizes.withColumnsRenamed({c: f"_k{i}" for i, c in enumerate(by)})
+        same = reduce(lambda a, b: a & b, [ranked[c].eqNullSafe(sizes[f"_k{i}"]) for i, c in enumerate(by)])
+        joined = ranked.join(sizes, same)
+    else:
+        joined = ranked.join(F.broadcast(sizes))  # a single row
+
+    def at(rank):
+        rank = F.least(rank, F.col("n") - 1) + F.col("_first")
+        return F.max(F.when((F.col("_below") <= rank) & (rank < F.col("_upto")), F.col("_v")))
+
+    wanted = []
+    for i, p in enumerate(probs):
+        rank = F.floor(F.lit(float(p)) * (F.col("n") - 1))
+        wanted += [at(rank).alias(f"_lo{i}"), at(rank + 1).alias(f"_hi{i}")]
+    found = joined.groupBy(*by).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *wanted)
+
+    def between(i: int, p: float):
+        rank = F.lit(float(p)) * (F.col("n") - 1)
+        return F.col(f"_lo{i}") + (rank - F.floor(rank)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+
+    return found.select(*by, "n", *[between(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names))])
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), **kw) -> DataFrame:

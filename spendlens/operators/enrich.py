@@ -35,7 +35,7 @@ def category_stats(clean: DataFrame) -> DataFrame:
     )
     return g.select(
         "naics_code",
-        (F.col("_cents") / F.col("_n") / F.lit(100)).cast("double").alias("_mean"),
+        (F.col("_cents").cast("double") / F.col("_n") / F.lit(100)).alias("_mean"),
         half_up_mean("_cents", "_n").alias("_mean2"),
         "_std",
     )
@@ -119,7 +119,7 @@ def top_categories(clean: DataFrame, min_records: int, top: int) -> DataFrame:
 
 
 def category_profile(
-    clean: DataFrame, min_records: int = 100, top: int = 10, accuracy: int = 10_000
+    clean: DataFrame, min_records: int = 100, top: int = 10
 ) -> DataFrame:
     """Count, mean, sample stddev and exact interpolated p99 of the largest categories.
 
@@ -135,7 +135,7 @@ def category_profile(
     moments = rows.groupBy("naics_code").agg(
         F.avg(amount).alias("mean_value"), F.stddev_samp(amount).alias("std_value")
     )
-    p99 = exact_percentiles(rows, "total_dollars_obligated", [0.99], by=["naics_code"], accuracy=accuracy,
+    p99 = exact_percentiles(rows, "total_dollars_obligated", [0.99], by=["naics_code"],
                             names=["p99_value"]).drop("n")
     out = (
         chosen.join(moments, F.col("_code").eqNullSafe(moments["naics_code"]), "left")

@@ -95,7 +95,7 @@ def detection_coverage(clean: DataFrame, flags: DataFrame, version: str = "v1.0"
         F.count_distinct("awarding_agency").alias("distinct_agencies"),
     )
     real = count_of(clean)
-    rate = F.col("flagged_records") / real
+    rate = F.try_divide(F.col("flagged_records"), real)
     return f.select(
         real.cast("long").alias("real_records"),
         F.col("flagged_records").cast("long"),

@@ -177,8 +177,8 @@ def review_queue(
 
 def _money_text(amount):
     a = amount.cast("decimal(38,6)")
-    millions = F.format_string("$%.2fM", F.bround(a / F.lit(1_000_000), 2).cast("double"))
-    thousands = F.format_string("$%.1fK", F.bround(a / F.lit(1_000), 1).cast("double"))
+    millions = F.format_string("$%.2fM", F.bround(a, -4).cast("double") / F.lit(1_000_000))
+    thousands = F.format_string("$%.1fK", F.bround(a, -2).cast("double") / F.lit(1_000))
     units = F.concat(F.lit("$"), F.format_number(F.bround(a, 2), 2))
     return (
         F.when(amount.isNull(), "N/A")

@@ -1,4 +1,4 @@
-"""Exact percentiles: both the direct and the bracketed path equal a brute-force answer."""
+"""Exact percentiles equal a brute-force answer, ties and empty groups included."""
 
 import numpy as np
 import pytest
@@ -13,15 +13,14 @@ def brute(values, p):
     return float(np.quantile(np.asarray(values, dtype=float), p, method="linear"))
 
 
-@pytest.mark.parametrize("small_group_rows", [0, 10**9])
-def test_grouped_percentiles_match_numpy(spark, small_group_rows):
+def test_grouped_percentiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     rows = [("a", float(v)) for v in rng.lognormal(10, 2, 3000)]
     rows += [("b", 25000.0)] * 500  # one group with a single repeated value
     rows += [(None, float(v)) for v in rng.integers(0, 5, 41)]  # a NULL group with many ties
     rows += [("a", None), ("c", 1.5)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = exact_percentiles(df, "v", PROBS, by=["g"], accuracy=100, small_group_rows=small_group_rows).collect()
+    got = exact_percentiles(df, "v", PROBS, by=["g"]).collect()
     by_group = {}
     for g, v in rows:
         if v is not None:
@@ -34,7 +33,16 @@ def test_grouped_percentiles_match_numpy(spark, small_group_rows):
             assert r[f"p{i}"] == pytest.approx(brute(vals, p), rel=1e-12, abs=1e-9)
 
 
-def test_whole_table_bracketed_path(spark):
+def test_whole_table(spark):
     df = spark.range(0, 20001).select(((F.col("id") * 7919) % 20001).cast("double").alias("v"))
-    r = exact_percentiles(df, "v", [0.05, 0.5], accuracy=1000, small_group_rows=0).first()
+    r = exact_percentiles(df, "v", [0.05, 0.5]).first()
     assert (r["p0"], r["p1"]) == (1000.0, 10000.0)
+
+
+def test_half_the_values_equal_and_no_values(spark):
+    df = spark.range(0, 10000).select(F.when(F.col("id") % 2 == 0, 7.0).otherwise(F.col("id").cast("double")).alias("v"))
+    values = [7.0 if i % 2 == 0 else float(i) for i in range(10000)]
+    r = exact_percentiles(df, "v", PROBS).first()
+    assert [r[f"p{i}"] for i in range(len(PROBS))] == pytest.approx([brute(values, p) for p in PROBS])
+    assert tuple(exact_percentiles(df.where("false"), "v", [0.5]).first()) == (0, None)
+    assert exact_percentiles(df.where("false").withColumn("g", F.lit(1)), "v", [0.5], by=["g"]).count() == 0
