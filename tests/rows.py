@@ -1,4 +1,4 @@
-"""Small hand-built inputs for the unit tests (all values are made up for the tests)."""
+"""Small hand-built inputs for the unit tests."""
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -19,9 +19,10 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(out, RAW_SCHEMA)
 
 
-def award(key, name="VENDOR A", amount="50000.0", **kw):
+def award(key, name="HARBOR PUMPS", amount="812.40", **kw):
+    """A raw row that passes every cleaning rule unless `kw` changes it."""
     d = {"contract_award_unique_key": key, "recipient_name": name, "total_dollars_obligated": amount,
-         "naics_code": "541330", "action_date": "2023-01-15", "action_date_fiscal_year": "2023",
-         "awarding_agency_name": "DoD"}
+         "naics_code": "423830", "action_date": "2023-05-09", "action_date_fiscal_year": "2023",
+         "awarding_agency_name": "Coast Survey"}
     d.update(kw)
     return d

@@ -7,22 +7,22 @@ from rows import award, raw_rows
 from spendlens.operators import clean as C
 
 
-def test_null_amount_rows_are_dropped(spark):
-    df = raw_rows(spark, [award("K1", amount="50000"), award("K2", amount=None), award("K3", amount="75000")])
-    assert C.clean_awards(df).count() == 2
+def test_rows_without_a_name_or_amount_are_dropped(spark):
+    rows = [award("whole"), award("no name", name=None), award("no amount", amount=None), award("neither", name=None, amount=None)]
+    assert [r[C.KEY] for r in C.clean_awards(raw_rows(spark, rows)).collect()] == ["whole"]
 
 
-def test_non_positive_amounts_are_dropped(spark):
-    df = raw_rows(spark, [award("K1", amount="50000"), award("K2", amount="-5000"), award("K3", amount="0")])
-    assert [r[C.KEY] for r in C.clean_awards(df).collect()] == ["K1"]
+def test_the_smallest_award_kept_is_one_dollar(spark):
+    amounts = {"cent below": "0.99", "one": "1", "one point": "1.00", "refund": "-812.40", "nothing": "0.00"}
+    rows = [award(k, amount=v) for k, v in amounts.items()]
+    assert {r[C.KEY] for r in C.clean_awards(raw_rows(spark, rows)).collect()} == {"one", "one point"}
 
 
-def test_names_are_upper_cased_and_trimmed(spark):
-    # made-up vendor names with padding of several kinds of white space
-    df = raw_rows(spark, [award("K1", name="  vendor abc\t"), award("K2", name=" Vendor XYZ　"),
-                          award("K3", name="straße")])
-    got = {r[C.KEY]: r["recipient_name"] for r in C.clean_awards(df).collect()}
-    assert got == {"K1": "VENDOR ABC", "K2": "VENDOR XYZ", "K3": "STRASSE"}
+def test_names_lose_outer_white_space_and_become_upper_case(spark):
+    names = {"tab": "\tHarbor pumps ", "wide space": "\u3000ørsted kabel\u00a0", "inner space": "north  quay", "sharp s": "groß & söhne"}
+    rows = [award(k, name=v) for k, v in names.items()]
+    got = {r[C.KEY]: r["recipient_name"] for r in C.clean_awards(raw_rows(spark, rows)).collect()}
+    assert got == {"tab": "HARBOR PUMPS", "wide space": "ØRSTED KABEL", "inner space": "NORTH  QUAY", "sharp s": "GROSS & SÖHNE"}
 
 
 def test_blank_name_becomes_empty_string(spark):

@@ -1,4 +1,4 @@
-"""Flag types and explanation texts on hand-built flagged rows (values made up for the tests)."""
+"""Flag types and explanation texts on hand-built flagged rows."""
 
 from spendlens.operators import explain as X
 
@@ -12,44 +12,32 @@ def _rows(spark, rows):
 
 
 def test_explanation_texts(spark):
-    long_desc = "A" * 100
     df = _rows(spark, [
-        ("a", 4.8, 150, 5, -0.3, None, "Engineering Services", 80000.0),
-        ("b", 6.2, 150, 5, -0.5, None, "Engineering Services", 80000.0),
-        ("c", 0.5, 265, 5, -0.4, None, "Engineering Services", 80000.0),
-        ("d", 8.5, 265, 500, -0.9, "vendor_duplicate_perturbation", long_desc, 80000.0),
-        ("e", 0.5, 150, 5, -0.3, "vendor_duplicate_perturbation", "Engineering Services", 80000.0),
-        ("f", 0.1, 100, 3, -0.45, None, None, 80000.0),
-        ("g", -3.25, 100, 3, -0.45, None, None, 1234567.5),
+        ("pump", 3.4, 40, 2, -0.41, None, "Pump Wholesalers", 912.5),
+        ("cheap", -7.06, 40, 2, -0.41, None, None, 2_500_000.0),
+        ("last day", 1.1, 273, 2, -0.41, None, "Pump Wholesalers", 912.5),
+        ("twin", 1.1, 40, 2, -0.41, "vendor_duplicate_perturbation", "Pump Wholesalers", 912.5),
+        ("forest", 1.1, 40, 2, -0.4321, None, "Pump Wholesalers", 912.5),
+        ("all", 12.0, 250, 731, -0.41, None, "Marine " * 12, 912.5),
     ])
     got = {r["record_key"]: r for r in X.explain_flags(df).collect()}
-    assert got["a"]["risk_factor_explanation"] == (
-        "Contract value is 4.8 standard deviations above the Engineering Services category mean (mean: $80,000)")
-    assert got["b"]["risk_factor_explanation"].startswith("Contract value is 6.2 standard deviations above")
-    assert got["b"]["risk_factor_2"] is None
-    assert got["c"]["risk_factor_explanation"] == (
-        "Contract awarded 8 days before fiscal year-end (Sep 30) — year-end clustering pattern detected")
-    d = got["d"]
-    assert d["risk_factor_1"].startswith("Contract value is 8.5 standard deviations above the " + "A" * 30 + " ")
-    assert d["risk_factor_3"] == "Vendor appears in 500 contracts — unusually high award frequency"
-    assert d["risk_factor_explanation"].count(" | ") == 2 and len(d["risk_factor_explanation"]) <= 500
-    assert got["e"]["risk_factor_explanation"] == (
-        "Vendor name matches another vendor with slight variations — possible duplicate registration pattern")
-    assert got["f"]["risk_factor_explanation"] == "Flagged by Isolation Forest algorithm (score: -0.450)"
-    assert got["f"]["risk_factor_1"] is None
-    assert got["g"]["risk_factor_1"] == (
-        "Contract value is 3.3 standard deviations below the category category mean (mean: $1,234,568)")
+    text = {k: r["risk_factor_explanation"] for k, r in got.items()}
+    assert text["pump"] == "Contract value is 3.4 standard deviations above the Pump Wholesalers category mean (mean: $913)"
+    assert text["cheap"] == "Contract value is 7.1 standard deviations below the category category mean (mean: $2,500,000)"
+    assert text["last day"] == "Contract awarded 0 days before fiscal year-end (Sep 30) — year-end clustering pattern detected"
+    assert text["twin"] == "Vendor name matches another vendor with slight variations — possible duplicate registration pattern"
+    assert text["forest"] == "Flagged by Isolation Forest algorithm (score: -0.432)" and got["forest"]["risk_factor_1"] is None
+    assert got["pump"]["risk_factor_2"] is None
+    assert text["all"].split(" | ") == [got["all"][f"risk_factor_{i}"] for i in (1, 2, 3)] and len(text["all"]) <= 500
+    assert got["all"]["risk_factor_3"] == "Vendor appears in 731 contracts — unusually high award frequency"
 
 
 def test_flag_type_precedence(spark):
-    df = _rows(spark, [
-        ("r5", 0.0, 270, 200, -0.8, None, "x", 80000.0),
-        ("r8", 4.8, 260, 2, -0.9, None, "x", 80000.0),
-        ("p", -4.0, 100, 2, -0.9, None, "x", 80000.0),
-        ("i", 1.0, 100, 2, -0.9, None, "x", 80000.0),
-        ("v", 9.0, 250, 2, -0.9, "vendor_duplicate_perturbation", "x", 80000.0),
-        ("n", None, None, 2, -0.9, None, "x", 80000.0),
-    ])
+    twin = "vendor_duplicate_perturbation"
+    cases = [  # z-score, day of year, injected type, flag type
+        (3.01, 245, twin, "vendor_duplicate"), (3.01, 245, None, "price_outlier_yearend"), (-3.01, 20, None, "price_outlier"),
+        (2.99, 245, None, "yearend_cluster"), (2.99, 20, None, "isolation_forest"), (None, None, None, "isolation_forest"),
+    ]
+    df = _rows(spark, [(str(i), z, day, 2, -0.41, kind, "Pump Wholesalers", 912.5) for i, (z, day, kind, _) in enumerate(cases)])
     got = {r["record_key"]: r["flag_type"] for r in X.classify_flags(df).collect()}
-    assert got == {"r5": "yearend_cluster", "r8": "price_outlier_yearend", "p": "price_outlier",
-                   "i": "isolation_forest", "v": "vendor_duplicate", "n": "isolation_forest"}
+    assert got == {str(i): case[3] for i, case in enumerate(cases)}
