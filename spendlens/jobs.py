@@ -28,10 +28,11 @@ from .operators import review as RV
 from .operators import star as S
 from .operators.iforest import NODE_SCHEMA
 from .plans import etl as ETL
+from .plans.deliveries import load_deliveries
 from .plans.detection import run_detection, score_frame
 from .plans.load import build_load
 from .session import apply_scale_conf, new_work_dir
-from .sources import award_csv, store
+from .sources import award_csv, flag_store, store
 from .sources import tables as T
 
 KEY = C.KEY
@@ -101,10 +102,11 @@ def clean_awards(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cleaning_rejects(spark: SparkSession, d: str) -> DataFrame:
-    """Quarantines the rejected rows (stored by reason) and returns them read back."""
+    """Quarantines the rejected rows, with counts per reason beside them, and returns them read back."""
     rejects = C.cleaning_rejects(_feed(spark, d))
-    path = new_work_dir(spark, "quarantine")
-    C.write_rejects(rejects, path)
+    run_dir = new_work_dir(spark, "quarantine")
+    path = os.path.join(run_dir, "rows")
+    store.write_table(C.write_rejects(rejects, path), os.path.join(run_dir, "counts"))
     return C.read_rejects(spark, path).select(KEY, "source_file", "source_line", "reason")
 
 
@@ -162,6 +164,13 @@ def sample_etl_load(spark: SparkSession, d: str, n: int = 50_000) -> DataFrame:
     return run.rows()
 
 
+def load_csv_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the delivered CSV texts of the award_files table."""
+    apply_scale_conf(spark)
+    return load_deliveries(T.read_table(spark, d, "award_files"), T.loaded_vendors(spark, d),
+                           new_work_dir(spark, "deliveries")).rows()
+
+
 def load_summary(spark: SparkSession, d: str) -> DataFrame:
     raw = _feed(spark, d)
     clean = C.clean_awards(raw)
@@ -263,16 +272,16 @@ def build_flags(spark: SparkSession, d: str) -> DataFrame:
 
 def _store_run(spark, d, det) -> DataFrame:
     """Store the run's flags as version v1.0 and its reports beside them; return the stored rows."""
-    prior = T.prior_flags(spark, d)
-    new = det.flags.withColumn(KEY, F.col("record_key"))
     run_dir = new_work_dir(spark, "detection")
-    stored = store.replace_model_flags(prior, new.select(*prior.columns), X.MODEL_VERSION,
-                                       os.path.join(run_dir, "flags"))
+    folder = os.path.join(run_dir, "flag_store")
+    flag_store.create(T.prior_flags(spark, d), folder)
+    stored = flag_store.replace_model_flags(det.flags.withColumnRenamed("record_key", KEY), X.MODEL_VERSION, folder)
     v = stored.where(F.col("model_version") == X.MODEL_VERSION)
+    reviewed = flag_store.with_feedback(v, flag_store.feedback(spark, folder))
     store.write_table(det.metrics, os.path.join(run_dir, "detector_metrics"))
-    store.write_table(R.flags_by_type(stored, X.MODEL_VERSION), os.path.join(run_dir, "flags_by_type"))
-    store.write_table(R.actionability_rate(stored, version=X.MODEL_VERSION), os.path.join(run_dir, "actionability"))
-    return v.join(det.flags.select("flag_id", "record_key", "risk_factor_explanation"), "flag_id", "inner").select(
+    store.write_table(R.flags_by_type(v), os.path.join(run_dir, "flags_by_type"))
+    store.write_table(R.actionability_rate(reviewed), os.path.join(run_dir, "actionability"))
+    return v.withColumnRenamed(KEY, "record_key").select(
         "record_key", "isolation_forest_score", "isolation_forest_flagged", "zscore_flagged", "flag_type",
         "risk_factor_explanation", "model_version")
 

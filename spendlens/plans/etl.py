@@ -80,7 +80,3 @@ def run_etl(raw: DataFrame, loaded_vendors: DataFrame, folder: str, preset: str
         Q.load_summary(raw, load.clean, loaded_vendors, load.new_vendors, zscored, synthetic),
         os.path.join(folder, "load_summary"))
     return StoredLoad(load, tables, counts, summary)
-
-
-def etl_folder(base: str, name: str = "warehouse") -> str:
-    return os.path.join(base, name)

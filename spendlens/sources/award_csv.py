@@ -1,137 +1,115 @@
 """Reading delivered award CSV files, and taking a sample in delivery order.
 
-The CSV reader stays on Spark's splittable, JVM-side parser and recovers
-each row's 1-based data line without reading a file in one task: Spark's
-hidden `_metadata` columns give each row's file and split (block start); a
-per-split aggregate (one row per split) gives where each split's rows begin
-within the partition and how many lines the earlier splits of the file hold,
-and a broadcast-sized join turns a row's position in its partition into its
-line number.  Malformed lines (the wrong number of fields) are kept through
-the numbering, then set aside and counted.
+Files may hold any columns in any order: the 18 award columns are found by
+header name, and files with the same header are read together by Spark's CSV
+parser.  A quoted value may hold line breaks, so a file is never split; one
+task streams through it, and many files are read in parallel.
 """
 
 from __future__ import annotations
 
-import os
+import csv
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ..session import materialize
 from .tables import DELIVERY_ORDER, POSITION_COLUMNS, RAW_AWARD_COLUMNS
 
 CORRUPT = "_corrupt_record"
-RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_AWARD_COLUMNS] + [StructField(CORRUPT, StringType())])
+PARSED_SCHEMA = ", ".join(f"{c} string" for c in [*RAW_AWARD_COLUMNS, CORRUPT, "source_file"]) + ", source_line long"
 
 
 @dataclass
 class CsvRead:
     rows: DataFrame  # the 18 raw columns plus source_file and source_line
-    malformed: DataFrame  # lines with the wrong number of fields: source_file, source_line, text, parsed key
+    malformed: DataFrame  # records with the wrong number of fields: source_file, source_line, text, parsed key
     missing_files: list[str]
+    rejected_files: list[str]  # files whose header lacks one of the 18 columns
 
 
-def _existing(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str]]:
+def _header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+    """The column names in the first record of the file at `path`, or None if there is no such file."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found, missing = [], []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        (found if hp.getFileSystem(conf).exists(hp) else missing).append(p)
-    return found, missing
-
-
-def read_awards_csv(spark: SparkSession, paths: list[str]) -> CsvRead:
-    """Read award CSV files (header line, UTF-8, `"` quotes) with a fixed 18-column text schema.
-
-    Columns are matched by header name.  An empty field reads as NULL.
-    Files that do not exist are skipped and listed in `missing_files`.  The
-    session's CSV column pruning is switched off, since a malformed line is
-    only visible when every field of the line is tokenised.
-    """
-    found, missing = _existing(spark, list(paths))
-    # With column pruning the parser tokenises only the requested fields and
-    # cannot see a line with too few or too many; the reader needs the count.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    if not found:
-        empty = spark.createDataFrame([], RAW_SCHEMA).drop(CORRUPT)
-        empty = empty.withColumn("source_file", F.lit(None).cast("string")).withColumn(
-            "source_line", F.lit(None).cast("long"))
-        return CsvRead(empty, empty.select("source_file", "source_line", F.lit(None).cast("string").alias("text"),
-                                           RAW_AWARD_COLUMNS[0]), missing)
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(file):
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+    try:
+        line = reader.readLine()
+        while line == "":
+            line = reader.readLine()
+    finally:
+        reader.close()
+    return tuple(next(csv.reader([line.lstrip("\ufeff")]))) if line else ()
+
+
+def _read_same_header(spark: SparkSession, paths: list[str], header: tuple[str, ...]) -> DataFrame:
+    """Records of files that share `header`, numbered from 1 in each file."""
+    # Fields are named by place: a header may repeat a name.
+    schema = ", ".join(f"_{i} string" for i in range(len(header))) + f", {CORRUPT} string"
     raw = (
-        spark.read.schema(RAW_SCHEMA)
+        spark.read.schema(schema)
         .option("header", True)
-        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("columnPruning", False)  # a record with too few or too many fields shows only when all are parsed
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .csv(found)
-        .select("*", F.col("_metadata.file_name").alias("source_file"),
-                F.col("_metadata.file_path").alias("_path"),
-                F.col("_metadata.file_block_start").alias("_block"),
+        .option("maxColumns", max(20480, len(header) + 1))
+        .csv(paths)
+        .select(*[F.col(f"_{header.index(c)}").alias(c) for c in RAW_AWARD_COLUMNS], CORRUPT,
+                F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_path").alias("_path"),
                 F.monotonically_increasing_id().alias("_row"))
     )
-    splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"], "inner").select(
-        *RAW_AWARD_COLUMNS, CORRUPT, "source_file",
-        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long").alias("source_line"),
-    )
-    # The text is parsed once into columnar storage; both outputs read that copy
-    # (Spark also refuses CSV queries that would need only the corrupt-record column).
-    parsed = materialize(numbered)
-    bad = F.col(CORRUPT).isNotNull()
-    rows = parsed.where(~bad).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
-    malformed = parsed.where(bad).select("source_file", "source_line", F.col(CORRUPT).alias("text"), RAW_AWARD_COLUMNS[0])
-    return CsvRead(rows, malformed, missing)
-
+    # A file's records lie together in one partition, so the smallest id of a file is its first record's.
+    first = raw.groupBy("_path").agg(F.min("_row").alias("_first"))
+    return raw.join(first, "_path").select(
+        *RAW_AWARD_COLUMNS, CORRUPT, "source_file", (F.col("_row") - F.col("_first") + 1).alias("source_line"))
 
-def csv_files(folder: str) -> list[str]:
-    """The .csv files below `folder` (local or mounted paths), in name order."""
-    out = []
-    for base, _, files in os.walk(folder):
-        out += [os.path.join(base, f) for f in files if f.endswith(".csv")]
-    return sorted(out)
 
+def read_awards_csv(spark: SparkSession, paths: list[str]) -> CsvRead:
+    """Read award CSV files (header, UTF-8, `"` quotes, doubled inside values), all values as text.
 
-def _leading_files(raw: DataFrame, n: int) -> tuple[DataFrame, bool]:
-    """Rows of the earliest files that together hold at least `n` rows, and whether that is all rows.
-
-    Row counts per file are one small aggregate (one row per delivered file);
-    keeping only the leading files bounds the top-k below by `n` plus one file.
+    Other columns than the 18 are ignored, and so are blank lines.  An empty field reads as NULL.
+    source_line counts the file's records after the header.  Files that do not exist, and files
+    that lack one of the 18 columns, are skipped and listed.
     """
-    counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).orderBy("source_file").collect()
-    seen, last, whole = 0, None, True
-    for i, r in enumerate(counts):
-        seen += r["rows"]
-        last = r["source_file"]
-        if seen >= n:
-            whole = i == len(counts) - 1 and seen == n
-            break
-    return (raw if last is None or whole else raw.where(F.col("source_file") <= F.lit(last))), whole
+    missing, rejected, by_header = [], [], defaultdict(list)
+    for path in paths:
+        header = _header(spark, path)
+        if header is None:
+            missing.append(path)
+        elif set(RAW_AWARD_COLUMNS) <= set(header):
+            by_header[header].append(path)
+        else:
+            rejected.append(path)
+    parts = [_read_same_header(spark, files, header) for header, files in by_header.items()]
+    parsed = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], PARSED_SCHEMA)
+    # The text is parsed once; both outputs read the stored copy.
+    parsed = materialize(parsed)
+    bad = F.col(CORRUPT).isNotNull()
+    rows = parsed.where(~bad).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
+    malformed = parsed.where(bad).select("source_file", "source_line", F.col(CORRUPT).alias("text"), RAW_AWARD_COLUMNS[0])
+    return CsvRead(rows, malformed, missing, rejected)
 
 
 def sample_awards(raw: DataFrame, n: int = 50_000) -> DataFrame:
     """The first `n` raw rows in delivery order (file name, then line), all columns unchanged.
 
-    Only the leading files that hold the first `n` rows are read into a
-    bounded top-k (each partition keeps at most `n` rows, one task merges),
-    so the cost is set by `n`, not by the size of the feed.  A feed without
-    recipient_name_raw gets it copied from recipient_name; other absent raw
-    columns are NULL.
+    A feed without recipient_name_raw gets it copied from recipient_name; other
+    absent raw columns are NULL.
     """
     cols = set(raw.columns)
-    filled, whole = _leading_files(raw, n)
+    filled = raw
     for c in RAW_AWARD_COLUMNS:
         if c not in cols:
             filled = filled.withColumn(
                 c, F.col("recipient_name") if c == "recipient_name_raw" and "recipient_name" in cols
                 else F.lit(None).cast("string"))
-    ordered = filled.orderBy(*DELIVERY_ORDER)
-    # When the sample covers the feed there is no top-k: its buffer would be sized by `n`.
-    return (ordered if whole else ordered.limit(n)).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
+    return filled.orderBy(*DELIVERY_ORDER).limit(n).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)

@@ -1,4 +1,4 @@
-"""Stored tables: the star schema and the versioned flag table.
+"""Stored tables: Parquet folders, and the star schema in three of them.
 
 Tables are Parquet folders with explicit schemas.  Jobs never overwrite a
 folder their own plan is reading: a replacement is written as a new folder
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
@@ -65,12 +65,19 @@ RECORDS_SCHEMA = StructType([
 ])
 
 
+# Values stored where a row has none.
+DEFAULTS = {"vendor_frequency": 0, "is_synthetic": False, "is_synthetic_anomaly": False}
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast `df` to `schema`; columns the frame lacks become typed NULLs."""
+    """Select and cast `df` to `schema`; what is absent gets its default, or NULL where there is none."""
     cols = set(df.columns)
-    return df.select(*[
-        (F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
-    ])
+
+    def value(name):
+        default = F.lit(DEFAULTS.get(name))
+        return F.coalesce(F.col(name), default) if name in cols else default
+
+    return df.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_table(df: DataFrame, path: str, schema: StructType | None = None, partition_by: list[str] | None = None,
@@ -92,17 +99,23 @@ def star_paths(folder: str) -> dict[str, str]:
 def write_star_schema(vendors: DataFrame, contracts: DataFrame, records: DataFrame, folder: str) -> DataFrame:
     """Store the three tables with their schemas and defaults; return the row counts read back.
 
-    Each table is written once (a rerun into the same folder replaces it) and
-    its read-back count is compared with a count taken from the written
-    rows, so a lost or duplicated file fails the job.
+    Each table is written once (a rerun into the same folder replaces it).  The
+    rows are counted and their hashes added up while they are written, and again
+    when they are read back, so a lost, doubled or changed row fails the job.
     """
     spark = vendors.sparkSession
     paths = star_paths(folder)
     written = {}
     for name, df, schema in [("vendors", vendors, VENDORS_SCHEMA), ("contracts", contracts, CONTRACTS_SCHEMA),
                              ("records", records, RECORDS_SCHEMA)]:
-        back = write_table(df, paths[name], schema)
-        written[name] = back.count()
+        rows = conform(df, schema)
+        digest = [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hashes")]
+        observed = Observation()
+        back = write_table(rows.observe(observed, *digest), paths[name])
+        found = back.agg(*digest).first().asDict()
+        if found != observed.get:
+            raise RuntimeError(f"{name}: read back {found}, written {observed.get}")
+        written[name] = found["rows"]
         if name == "records":
             real = back.where(~F.coalesce(F.col("is_synthetic_anomaly"), F.lit(False))).count()
     if written["contracts"] != real:
@@ -112,16 +125,3 @@ def write_star_schema(vendors: DataFrame, contracts: DataFrame, records: DataFra
 
 def read_star_schema(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {k: spark.read.parquet(p) for k, p in star_paths(folder).items()}
-
-
-def replace_model_flags(flags: DataFrame, new_flags: DataFrame, version: str, path: str) -> DataFrame:
-    """The flag table with every row of `version` replaced by `new_flags`, written to `path`.
-
-    Rows of other versions (NULL included) are kept unchanged; the result is
-    partitioned by model_version.  `path` must be a new folder: the old table
-    stays readable, and a rerun into another new folder gives the same rows.
-    """
-    keep = flags.where(F.col("model_version").isNull() | (F.col("model_version") != version))
-    new = new_flags.withColumn("model_version", F.lit(version))
-    table = keep.unionByName(new.select(*keep.columns), allowMissingColumns=False)
-    return write_table(table, path, partition_by=["model_version"])

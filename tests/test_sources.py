@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from spendlens.functions.ranking import with_position
-from spendlens.sources import award_csv, store
+from spendlens.sources import award_csv, flag_store, store
 from spendlens.sources.tables import RAW_AWARD_COLUMNS
 
 HEADER = ",".join(RAW_AWARD_COLUMNS)
@@ -34,6 +34,36 @@ def test_csv_read_numbers_lines_and_skips_bad_ones(spark, tmp_path):
     assert got.missing_files == [str(tmp_path / "missing.csv")]
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    # made-up files: 225 columns in another order, a quoted line break, a blank line, a short line
+    names = [f"extra_{i}" for i in range(207)] + RAW_AWARD_COLUMNS[::-1]
+
+    def line(**values):
+        return ",".join('"' + values[n].replace('"', '""') + '"' if n in values else "" for n in names)
+
+    wide = tmp_path / "wide.csv"
+    wide.write_text("\n".join([
+        ",".join(names),
+        line(contract_award_unique_key="K1", naics_description='two\nlines, "quoted"', extra_3="x"),
+        "",
+        "K9,too short",
+        line(contract_award_unique_key="K2", recipient_name=" B "),
+    ]) + "\n", encoding="utf-8")
+    plain = tmp_path / "plain.csv"
+    plain.write_text(HEADER + "\n" + _line("K3", "C", "1") + "\n", encoding="utf-8")
+    poor = tmp_path / "poor.csv"
+    poor.write_text("recipient_name\nD\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.csv.parser.columnPruning.enabled")
+    got = award_csv.read_awards_csv(spark, [str(wide), str(plain), str(poor)])
+    rows = {r["contract_award_unique_key"]: r for r in got.rows.collect()}
+    assert {k: (r["source_file"], r["source_line"]) for k, r in rows.items()} == {
+        "K1": ("wide.csv", 1), "K2": ("wide.csv", 3), "K3": ("plain.csv", 1)}
+    assert rows["K1"]["naics_description"] == 'two\nlines, "quoted"' and rows["K2"]["recipient_name"] == " B "
+    assert [r["source_line"] for r in got.malformed.collect()] == [2]
+    assert got.rejected_files == [str(poor)]
+    assert spark.conf.get("spark.sql.csv.parser.columnPruning.enabled") == before
+
+
 def test_sample_takes_first_rows_in_delivery_order(spark, tiny):
     from spendlens.sources.tables import award_feed
 
@@ -51,20 +81,41 @@ def test_positions_are_dense_and_ordered(spark):
     assert sorted((r["position"], r["v"]) for r in got) == [(i + 1, i) for i in range(5000)]
 
 
-def test_flag_replacement_keeps_other_versions(spark, tiny, tmp_path):
+def test_flag_replacement_keeps_other_versions_and_feedback(spark, tiny, tmp_path):
     from spendlens.sources.tables import prior_flags
 
+    folder = str(tmp_path / "store")
     flags = prior_flags(spark, tiny)
+    flag_store.create(flags, folder)
+    others = "model_version IS NULL OR model_version != 'v1.0'"
+    reviewed = flags.where("model_version = 'v1.0' AND analyst_feedback != 'pending'").count()
+    assert reviewed > 0
     new = flags.where("model_version = 'v1.0' AND isolation_forest_flagged").withColumn(
-        "flag_id", F.col("flag_id") + 1_000_000)
-    out = store.replace_model_flags(flags, new, "v1.0", str(tmp_path / "t1"))
-    others = flags.where("model_version IS NULL OR model_version != 'v1.0'")
-    assert out.where("model_version IS NULL OR model_version != 'v1.0'").count() == others.count()
+        "flag_id", F.col("flag_id") + 1_000_000).withColumn("analyst_feedback", F.lit("pending")).withColumn(
+        "feedback_timestamp", F.lit(None).cast("timestamp"))
+    out = flag_store.replace_model_flags(new, "v1.0", folder)
+    kept = out.where(others).select(*flags.columns)
+    assert kept.exceptAll(flags.where(others)).count() == 0 and kept.count() == flags.where(others).count()
     assert out.where("model_version = 'v1.0'").count() == new.count()
     assert out.where("model_version = 'v1.0' AND flag_id < 1000000").count() == 0
-    empty = store.replace_model_flags(flags, new.limit(0), "v1.0", str(tmp_path / "t2"))
-    assert empty.where("model_version = 'v1.0'").count() == 0
-    assert os.path.isdir(tmp_path / "t2")
+    given = flag_store.feedback(spark, folder)
+    assert given.where("model_version = 'v1.0'").count() == reviewed
+    assert flag_store.with_feedback(new, given).where("analyst_feedback != 'pending'").count() > 0
+    empty = flag_store.replace_model_flags(new.limit(0), "v1.0", folder)
+    assert empty.where("model_version = 'v1.0'").count() == 0 and empty.count() == flags.where(others).count()
+    assert flag_store.feedback(spark, folder).where("model_version = 'v1.0'").count() == reviewed
+
+
+def test_star_schema_is_stored_with_defaults(spark, tiny):
+    from spendlens import jobs
+    from spendlens.session import checkpoint_root
+
+    counts = {r["table_name"]: r["row_count"] for r in jobs.write_star_schema(spark, tiny).collect()}
+    star = os.path.join(checkpoint_root(spark).removeprefix("file:"), "spendlens", "star")
+    newest = max((os.path.join(star, f) for f in os.listdir(star)), key=os.path.getmtime)
+    tables = store.read_star_schema(spark, newest)
+    assert {k: t.count() for k, t in tables.items()} == counts
+    assert tables["vendors"].where("vendor_frequency IS NULL OR is_synthetic IS NULL").count() == 0
 
 
 def test_sample_boundaries(spark, tiny):
