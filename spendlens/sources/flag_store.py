@@ -24,15 +24,30 @@ from .store import conform
 
 KEY = ["contract_award_unique_key", "model_version"]
 FEEDBACK = ["analyst_feedback", "feedback_notes", "feedback_timestamp", "reviewed_by_role"]
-FLAGS_SCHEMA = StructType.fromDDL("""
-    flag_id long, contract_award_unique_key string, model_version string, isolation_forest_score decimal(10,6),
-    isolation_forest_flagged boolean, zscore_deviation decimal(10,4), zscore_flagged boolean, flag_type string,
-    risk_factor_explanation string, risk_factor_1 string, risk_factor_2 string, risk_factor_3 string,
-    contamination_threshold decimal(5,3), is_synthetic_anomaly boolean, synthetic_anomaly_type string,
-    flagged_at timestamp, analyst_feedback string, feedback_notes string, feedback_timestamp timestamp,
-    reviewed_by_role string
-""")
-RUNS_SCHEMA = StructType.fromDDL("model_version string, run long")
+FLAGS_SCHEMA = (
+    StructType()
+    .add("flag_id", "long")
+    .add("contract_award_unique_key", "string")
+    .add("model_version", "string")
+    .add("isolation_forest_score", "decimal(10,6)")
+    .add("isolation_forest_flagged", "boolean")
+    .add("zscore_deviation", "decimal(10,4)")
+    .add("zscore_flagged", "boolean")
+    .add("flag_type", "string")
+    .add("risk_factor_explanation", "string")
+    .add("risk_factor_1", "string")
+    .add("risk_factor_2", "string")
+    .add("risk_factor_3", "string")
+    .add("contamination_threshold", "decimal(5,3)")
+    .add("is_synthetic_anomaly", "boolean")
+    .add("synthetic_anomaly_type", "string")
+    .add("flagged_at", "timestamp")
+    .add("analyst_feedback", "string")
+    .add("feedback_notes", "string")
+    .add("feedback_timestamp", "timestamp")
+    .add("reviewed_by_role", "string")
+)
+RUNS_SCHEMA = StructType().add("model_version", "string").add("run", "long")
 FEEDBACK_SCHEMA = StructType([FLAGS_SCHEMA[c] for c in KEY + FEEDBACK])
 
 
