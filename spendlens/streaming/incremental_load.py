@@ -1,9 +1,11 @@
 """Incremental loading of delivered award files as a file stream.
 
 Each micro-batch (by default one delivered file) is cleaned as in the batch
-load; award keys already loaded by an earlier batch are skipped, new vendor
-names are appended, and the batch's records are written to their own
-partition.  Vendor frequencies and z-scores are global, so they are
+load, new vendor names are appended, and the batch's records are written to
+their own partition.  Of the rows with one award key, the first by file name
+and line counts: a batch skips awards loaded from an earlier place, and a file
+that arrives late replaces those from a later one.  So the loaded records do
+not depend on the order or the batches in which files arrive.  Vendor frequencies and z-scores are global, so they are
 recomputed over everything loaded once the stream has caught up.
 """
 
@@ -14,6 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import clean as C
@@ -61,7 +64,9 @@ def load_batch(batch: DataFrame, batch_id: int, loaded_vendors: DataFrame, paths
     clean = C.clean_awards(batch)
     seen = others(spark, paths.records, BATCH, bid)
     if seen is not None:
-        clean = clean.join(seen.select(C.KEY), C.KEY, "left_anti")
+        place = F.struct("source_file", "source_line")
+        stored = seen.groupBy(C.KEY).agg(F.min(place).alias("_stored"))
+        clean = clean.join(stored, C.KEY, "left").where(F.col("_stored").isNull() | (place < F.col("_stored"))).drop("_stored")
     # Three tables are written from this batch's unseen awards; keep them for the batch.
     clean = clean.persist()
     stored_vendors = loaded_vendors.select("vendor_id", "recipient_name")
@@ -87,7 +92,7 @@ def start_incremental_load(
 ):
     """Start the file stream over `source_dir` (Parquet files of raw award rows).
 
-    Files are taken oldest first, `files_per_batch` per micro-batch.  With
+    `files_per_batch` files make one micro-batch.  With
     `available_now` the query processes what is there and stops; restarting
     with the same `root` resumes after the last committed batch.
     """
@@ -95,7 +100,6 @@ def start_incremental_load(
     stream = (
         spark.readStream.schema(RAW_FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
         .parquet(source_dir)
     )
     writer = stream.writeStream.foreachBatch(
@@ -107,7 +111,11 @@ def start_incremental_load(
 
 def loaded_records(spark: SparkSession, root: str) -> DataFrame:
     """The record table loaded so far (one row per award key)."""
-    return spark.read.parquet(LoadPaths(root).records)
+    return _first_of_each_award(spark.read.parquet(LoadPaths(root).records))
+
+
+def _first_of_each_award(records: DataFrame) -> DataFrame:
+    return C.first_in_delivery_order(records).where("_pos = 1").drop("_pos")
 
 
 def enrich_loaded(spark: SparkSession, root: str, loaded_vendors: DataFrame) -> dict[str, DataFrame]:
@@ -116,7 +124,7 @@ def enrich_loaded(spark: SparkSession, root: str, loaded_vendors: DataFrame) ->
     records = read_or_none(spark, paths.records)
     if records is None:
         return {}
-    clean_like = records.select(C.KEY, "recipient_name", "naics_code", "total_dollars_obligated")
+    clean_like = _first_of_each_award(records).select(C.KEY, "recipient_name", "naics_code", "total_dollars_obligated")
     return {
         "vendor_frequency": E.vendor_frequency(clean_like, loaded_vendors),
         "category_zscores": E.category_zscores(clean_like),

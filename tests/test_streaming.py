@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from spendlens.streaming import audit as AU
 from spendlens.streaming import feedback as FB
+from spendlens.streaming import incremental_load as IL
 from pyspark.sql.pandas.types import to_arrow_schema
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -61,3 +62,22 @@ def test_audit_stream_appends_each_row_once(spark, tmp_path):
     AU.start_audit_stream(spark, vdir, edir, root).awaitTermination()
     log = AU.audit_log(spark, root).collect()
     assert sorted((r["source"], r["source_id"]) for r in log) == [("event", 1), ("verdict", 1)]
+
+
+def test_incremental_load_does_not_depend_on_arrival_order(spark, tiny, tmp_path):
+    from spendlens.sources.tables import loaded_vendors
+
+    src, root = str(tmp_path / "in"), str(tmp_path / "load")
+    s = IL.RAW_FEED_SCHEMA
+
+    def award(key, vendor, file, line):
+        values = {"contract_award_unique_key": key, "recipient_name": vendor, "total_dollars_obligated": "10",
+                  "naics_code": "541511", "source_file": file, "source_line": line}
+        return tuple(values.get(c) for c in s.fieldNames())
+
+    _write(src, "f2.parquet", [award("K1", "Second", "f2.csv", 1), award("K2", "Second", "f2.csv", 2)], s, 0)
+    _write(src, "f1.parquet", [award("K1", "First", "f1.csv", 1)], s, 1)
+    _write(src, "f3.parquet", [award("K1", "Third", "f3.csv", 1)], s, 2)
+    IL.start_incremental_load(spark, src, loaded_vendors(spark, tiny), root).awaitTermination()
+    got = {r["contract_award_unique_key"]: r["recipient_name"] for r in IL.loaded_records(spark, root).collect()}
+    assert got == {"K1": "FIRST", "K2": "SECOND"}
