@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 
 from spendlens.llm import words as W
 
-KNOWN_PIECES = 1_500_000  # about 30 bytes each
+KNOWN_PIECES = 1_500_000  # about 30 bytes each; with more, a worker starts anew at its next block
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
@@ -72,6 +72,9 @@ class Pieces:
         self.ids = np.zeros(1 << 16, "<u4")
         self.used = 0
 
+    def __len__(self) -> int:
+        return sum(len(r[0]) for r in self.runs)
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First id and number of ids of each hash; -1 ids if unknown."""
         first, count = np.zeros(len(hashes), np.int64), np.full(len(hashes), -1, np.int64)
@@ -83,8 +86,6 @@ class Pieces:
 
     def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
         """`hashes` are sorted and new."""
-        if sum(len(r[0]) for r in self.runs) > KNOWN_PIECES:
-            self.__init__()
         if self.used + len(ids) > len(self.ids):
             self.ids = np.append(self.ids, np.zeros(len(self.ids) + len(ids), "<u4"))
         self.ids[self.used : self.used + len(ids)] = ids
@@ -149,6 +150,9 @@ class Encoder:
             starts = np.unique(offsets[:-1][np.diff(offsets) > 0])
         ends = np.append(starts[1:], len(data))
         hashes, at, inverse = np.unique(W.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        # Only here: positions found for a block point into the ids that are known now.
+        if len(self.known) > KNOWN_PIECES:
+            self.known = Pieces()
         first, count = self.known.find(hashes)
         new = np.flatnonzero(count < 0)
         if len(new):

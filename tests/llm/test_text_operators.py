@@ -45,6 +45,19 @@ def test_token_ids_equal_the_library(name):
     assert tokens.count_tokens(pa.array(texts), tokenizer_path(name)).tolist() == [len(x) for x in want]
 
 
+def test_token_ids_stay_right_when_known_pieces_are_dropped(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 5)
+    monkeypatch.setattr(tokens, "_encoders", {})
+    monkeypatch.setattr(W, "BLOCK_BYTES", 60)
+    path = tokenizer_path("word_bpe_49k.json")
+    texts = [f"the same words and number{k} other{k * k} things" for k in range(40)]
+    model = Tokenizer.from_file(path)
+    want = [model.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in tokens.token_ids(pa.array(texts), path)] == want
+
+
 def test_sentencepiece_counts():
     import sentencepiece
 
