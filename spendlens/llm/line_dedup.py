@@ -7,8 +7,10 @@ equal names form the suffix array's longest-common-prefix intervals.  Their orde
 inside an interval doesn't matter here, so suffixes are grouped, not sorted.
 
 The depth looked at is the least that makes a passage: as many lines as hold
-`min_words` words.  A longer repeat is the union of such runs.  Only names and
-positions are shuffled, and everything is a DataFrame expression.
+`min_words` words.  A longer repeat is the union of the shortest such runs that start
+at one of its lines and those that end at one: lines near its end that have too few
+words after them are in the run that ends with the repeat.  Only names and positions
+are shuffled, and everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -29,9 +31,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def line_runs(docs: DataFrame, text_col: str, min_words: int) -> DataFrame:
-    """For each line the run from there that just holds `min_words` words, as a name and its first and last line.
+    """For each line the shortest runs from there and up to there that hold `min_words` words, as a name and their first and last line.
 
-    Words are counted as a line's spaces plus one.  Blank lines are passed over.
+    A run that is both is listed once.  Words are counted as a line's spaces plus
+    one.  Blank lines are passed over.
     """
     line = F.col("line")
     lines = (
@@ -42,22 +45,31 @@ def line_runs(docs: DataFrame, text_col: str, min_words: int) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "text_id").orderBy("at")
     # A row that the table holds twice is one document.
     runs = lines.withColumn("again", F.lag("at").over(in_order)).where("again is null or again != at").drop("again")
-    runs = runs.withColumn("before", F.sum("words").over(in_order) - F.col("words"))
+    runs = runs.withColumn("upto", F.sum("words").over(in_order)).withColumn("before", F.col("upto") - F.col("words"))
     levels = max(0, min_words - 1).bit_length()
     for k in range(1, levels + 1):
         runs = runs.withColumn(f"run{k}", F.xxhash64(f"run{k - 1}", F.lead(f"run{k - 1}", 1 << (k - 1)).over(in_order)))
     # The same names, listed at the last line of each run.
     ending = F.array(*(F.lag(f"run{k}", (1 << k) - 1).over(in_order) for k in range(levels + 1)))
-    runs = runs.withColumn("ending", ending)
-    enough = Window.partitionBy("doc_id", "text_id").orderBy("before").rangeBetween(0, min_words - 1)
-    last = F.last(F.struct("at", "ending", (F.col("before") + F.col("words")).alias("upto"))).over(enough)
-    runs = runs.withColumn("last", last).withColumn("n", F.count(F.lit(1)).over(enough))
-    level = F.floor(F.log2(F.col("n"))).cast("int")
     starting = F.array(*(F.col(f"run{k}") for k in range(levels + 1)))
-    return runs.where(F.col("last.upto") - F.col("before") >= min_words).select(
-        "doc_id", "text_id", F.col("at").alias("first"), F.col("last.at").alias("last"),
-        F.xxhash64("n", F.get(starting, level), F.get(F.col("last.ending"), level)).alias("name"),
-    )
+    runs = runs.select("doc_id", "text_id", "at", "before", "upto", starting.alias("starting"), ending.alias("ending"))
+    document = Window.partitionBy("doc_id", "text_id")
+    onward = document.orderBy("before").rangeBetween(0, min_words - 1)
+    back = document.orderBy("upto").rangeBetween(1 - min_words, 0)
+    runs = runs.withColumns({
+        "last": F.last(F.struct("at", "ending", "upto")).over(onward), "n_onward": F.count(F.lit(1)).over(onward),
+        "first": F.first(F.struct("at", "starting", "before")).over(back), "n_back": F.count(F.lit(1)).over(back),
+    })
+
+    def run(first: Column, last: Column, n: Column, starting: Column, ending: Column) -> Column:
+        level = F.floor(F.log2(n)).cast("int")
+        return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(n, F.get(starting, level), F.get(ending, level)).alias("name"))
+
+    c = F.col
+    from_here = F.when(c("last.upto") - c("before") >= min_words, run(c("at"), c("last.at"), c("n_onward"), c("starting"), c("last.ending")))
+    # With enough words before its last line, the run is not the shortest from its first line.
+    up_to_here = F.when(c("before") - c("first.before") >= min_words, run(c("first.at"), c("at"), c("n_back"), c("first.starting"), c("ending")))
+    return runs.select("doc_id", "text_id", F.inline(F.array_compact(F.array(from_here, up_to_here))))
 
 
 def repeated_runs(runs: DataFrame) -> DataFrame:

@@ -38,6 +38,20 @@ def similar(rows, percent=85):
     return {i: (len(s), find(i)) for i, s in sets}
 
 
+def without_repeated_lines(texts, min_words):
+    """Each text's lines without the runs of `min_words` words or more that occur before and apart from them."""
+    first, out = {}, []
+    for d, lines in enumerate(texts):
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= min_words]
+        gone = set()
+        for a, b in runs:
+            doc, at = first.setdefault(tuple(lines[a:b]), (d, a))
+            if doc != d or at + b - a <= a:
+                gone |= set(range(a, b))
+        out.append([line for i, line in enumerate(lines) if i not in gone])
+    return out
+
+
 def repeats(text, size=8):
     """Words inside windows that occur twice, and the longest repeat."""
     words = spaced_words(text)

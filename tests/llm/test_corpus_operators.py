@@ -61,6 +61,21 @@ def test_repeated_passages_go_and_the_first_copy_stays(spark):
     assert len(got) == len(rows)
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    passage = "\n".join(" ".join(f"w{k}{i}" for i in range(n)) for k, n in enumerate((40, 30, 5)))
+    docs = spark.createDataFrame([(1, f"{passage}\nend one"), (2, f"start\n{passage}\nend two"), (3, passage)], "doc_id long, text string")
+    got = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(x.text, x.lines_removed) for x in got] == [(f"{passage}\nend one", 0), ("start\nend two", 3), ("", 3)]
+
+
+def test_repeated_lines_match_brute_force(spark):
+    r = random.Random(4)
+    lines = ["a", "b b", "c c c c", "d d d d d d d", "e e e e e e e e e e e"]
+    texts = [r.choices(lines, k=r.randint(1, 14)) for _ in range(40)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), 12)
+    assert {x.doc_id: x.text for x in got.collect()} == {i: "\n".join(t) for i, t in enumerate(brute.without_repeated_lines(texts, 12))}
+
+
 def test_line_dedup_runs_without_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = line_dedup.remove_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
