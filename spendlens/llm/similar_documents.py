@@ -8,7 +8,8 @@ key in common:
   differ by one, else every two of the parts that elements are dealt into by hash;
   similar sets have such a subset in common
 * large sets are dealt into more parts than similar sets may differ in; similar
-  sets have an equal part, found by scanning the inverted lists of parts
+  sets have several equal parts, found by scanning the inverted lists of parts; the
+  smallest parts, which unlike sets share most often, are left out for it
 
 Listing subsets takes more keys, but fewer unlike sets share one.  Which of the two
 a size uses follows from their costs.  Equal sets are one node.
@@ -78,18 +79,21 @@ def set_keys(elements: np.ndarray, bounds: list[int], percent: int) -> np.ndarra
             continue
         differ = most_different(bounds[c + 1] - 1, percent)
         taken = 2 if lists_subsets(differ + 2) else 1
-        equal = taken + 1 + differ // 40  # parts that similar sets have in common at least
+        equal = 3 if taken == 2 else 2 + differ // 5  # parts that similar sets have in common at least
         parts = differ + equal
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         at = np.concatenate([[0], np.searchsorted(elements, edges), [size]])
         sums = np.append(np.uint64(0), np.cumsum(values))
-        filled = at[1:] > at[:-1]
+        held = np.diff(at)
+        filled = held > 0
+        # Of `equal` parts in common, the `taken` largest are never among the smallest of either set.
+        large = held >= np.partition(held, equal - taken)[equal - taken]
         own_parts = W.mix(sums[at[1:]] - sums[at[:-1]] + np.arange(1, parts + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
         if taken == 2:
             first, second = _every_two(parts)
-            keys.append(W.mix(own_parts[first] + own_parts[second] + salt)[filled[first] | filled[second]])
+            keys.append(W.mix(own_parts[first] + own_parts[second] + salt)[(filled[first] | filled[second]) & large[first] & large[second]])
         else:
-            keys.append(W.mix(own_parts + salt)[filled])
+            keys.append(W.mix(own_parts + salt)[filled & large])
         # With as many empty parts, the equal ones might all be empty.
         if parts - int(filled.sum()) >= equal:
             keys.append(W.mix(np.array([salt + np.uint64(1)])))

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from llm import brute
 from spendlens.llm import line_dedup, similar_documents
 from spendlens.llm.components import components
@@ -42,6 +45,26 @@ def test_similar_groups_match_brute_force(spark, monkeypatch):
     assert similar_documents.keep_one_of_each(docs).count() == len({c for _, c in got.values()})
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_at_the_threshold_share_a_key(percent):
+    r = np.random.default_rng(3)
+    bounds = similar_documents.classes(1 << 12, percent)
+    for size in r.integers(1, 1500, 2000).tolist():
+        a = np.unique(r.integers(0, 2**64, size, dtype=np.uint64))
+        gone = int(r.integers(0, size * (100 - percent) // 100 + 1))
+        more = (100 * (size - gone) - percent * size) // percent
+        b = np.unique(np.append(r.permutation(a)[gone:], r.integers(0, 2**64, more, dtype=np.uint64)))
+        assert len(np.intersect1d(*(similar_documents.set_keys(x, bounds, percent) for x in (a, b))))
+
+
+def test_pipeline_drops_near_copies_from_80_percent_of_five_words(spark):
+    words = [f"w{i}" for i in range(50)]
+    near, far = [*words[:25], "new", *words[26:]], [*words[:20], "new", *words[21:30], "other", *words[31:]]
+    # 41 of 51 runs of five words are shared with the near copy, 36 of 56 with the other.
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((words, near, far))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [0, 2]
+
+
 def test_similar_groups_of_an_empty_table(spark):
     assert similar_documents.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
