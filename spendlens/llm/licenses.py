@@ -2,7 +2,8 @@
 
 A notice that occurs with at most k edits contains one of k + 1 pieces of it
 unchanged.  One automaton finds every piece of every notice; only around a piece
-does the regex library look for the whole notice with bounded errors.
+does the regex library look for the whole notice with bounded errors.  Runs of white
+space count as one space there, so wrapped and indented notices need no edits.
 """
 
 from __future__ import annotations
@@ -74,12 +75,14 @@ def _searcher():
     return automaton, patterns
 
 
-def notices_in(text: str) -> list[dict]:
-    """The notices in a folded text, with their spans in characters and numbers of edits.
+def notices_in(folded: np.ndarray) -> list[dict]:
+    """The notices in the bytes of a folded text, with their spans in characters and numbers of edits.
 
     Where several match the same place, the one with the fewest edits counts.
     """
     automaton, patterns = _searcher()
+    kept_bytes = np.append(True, (folded[1:] != 32) | (folded[:-1] != 32))[: len(folded)]
+    text = folded[kept_bytes].tobytes().decode("utf-8", "replace")
     areas: dict[str, list[list[int]]] = {}
     for end, (length, uses) in automaton.iter(text):
         for notice, at, edits in uses:
@@ -98,6 +101,11 @@ def notices_in(text: str) -> list[dict]:
     for m in sorted(found, key=lambda m: (m["edits"], -m["length"], m["start"], m["label"])):
         if all(m["end"] <= k["start"] or k["end"] <= m["start"] for k in kept):
             kept.append(m)
+    if kept and len(text) < len(folded):
+        # Where the characters of `text` are among all; each has one byte that doesn't continue another.
+        places = np.flatnonzero(kept_bytes[(folded & 0xC0) != 0x80])
+        for m in kept:
+            m["start"], m["end"] = int(places[m["start"]]), int(places[m["end"] - 1]) + 1
     return kept
 
 
@@ -125,7 +133,7 @@ def find_licenses(texts: pa.Array) -> pa.Array:
                 own[r]["base_labels"].add(label)
         for r, row in enumerate(own):
             row["base_labels"] = sorted(row["base_labels"])
-            row["matches"] = notices_in(block.data[block.offsets[r] : block.offsets[r + 1]].tobytes().decode("utf-8", "replace"))
+            row["matches"] = notices_in(block.data[block.offsets[r] : block.offsets[r + 1]])
         rows += own
     return pa.array(rows, _FOUND)
 

@@ -162,6 +162,15 @@ def test_licenses(spark):
     assert (got[4].n_base, got[4].last_word) == (2, 3) and got[5].score == 0.0
 
 
+def test_wrapped_and_indented_licenses(spark):
+    notice = "GNU General Public License,\n        version 3"
+    texts = [f"é  \n\n {notice}  or later", "Mozilla   Public\r\n\t  License,   version    2.0", "  ", "漢 GNU Lesser General Public License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.licenses.matches for r in licenses.with_licenses(docs).orderBy("doc_id").collect()]
+    assert [[(m.label, m.edits) for m in row] for row in got] == [[("gpl-3", 0)], [("mpl-2", 0)], [], [("lgpl", 0)]]
+    assert [texts[i][got[i][0].start : got[i][0].end] for i in (0, 1, 3)] == [notice, texts[1], texts[3][2:]]
+
+
 def test_url_rules(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/en/1"), ("block", "com", "/de/")]
     urls = ["http://A.Example.org/en/12?x", "x://b.org/q#r", "http://example.org", "h://com/de/", "h://xcom/de/", "h://spam-farm.net/", "no", None, "h:///x"]
