@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import co_training, contamination, licenses, line_dedup, main_text, packing, quality_rules, similar_documents, tokens, url_filter
+from spendlens.llm import (
+    co_training,
+    contamination,
+    licenses,
+    line_dedup,
+    main_text,
+    packing,
+    quality_rules,
+    similar_documents,
+    tokens,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from spendlens.sources.tables import read_table
 
 URL_RULES = [
@@ -81,3 +94,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality by its text, by its metadata and by both."""
     scored = co_training.with_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return scored.select("doc_id", *co_training.SCORES, "good")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the four leading components, scaled to variance one."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, with the labelled examples that say so."""
+    scored = toxicity.with_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted", "evidence")
