@@ -2,12 +2,14 @@
 
 A notice that occurs with at most k edits contains one of k + 1 pieces of it
 unchanged.  One automaton finds every piece of every notice; only around a piece
-does the regex library look for the whole notice with bounded errors.  Runs of white
+does the regex library look for the whole notice with bounded errors.  Versions and
+variants, which tell one licence from another, must be exact.  Runs of white
 space count as one space there, so wrapped and indented notices need no edits.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import cache
 
 import numpy as np
@@ -23,23 +25,32 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Short notices, in lower case with single spaces, and the labels they give.
-NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
-    "licensed under the apache license, version 2.0": "apache-2",
-    "licensed under cc by-nc 4.0": "cc-by-nc",
-    "licensed under cc by-sa 4.0": "cc-by-sa",
-    "creative commons attribution-noncommercial": "cc-by-nc",
-    "creative commons attribution-sharealike": "cc-by-sa",
-    "gnu general public license, version 2": "gpl-2",
-    "gnu general public license, version 3": "gpl-3",
-    "gnu lesser general public license": "lgpl",
-    "gnu affero general public license": "agpl",
-    "mozilla public license, version 2.0": "mpl-2",
-    "redistribution and use in source and binary forms, with or without modification": "bsd",
-}
+
+
+def _version(number: int) -> str:
+    """Pattern of `, version 2.0` and the like for this number and no other."""
+    return rf"[ ,(]*(?:(?:version){{e<=1}}|v\.?)? ?(?<![\d.]){number}(?:\.0)?(?!\.?\d)"
+
+
+# Short notices in lower case with single spaces: a part that may hold edits, the
+# pattern that must follow it, and the label.  What tells licences apart is in the pattern.
+NOTICES = [
+    ("released under the", " mit licen[cs]e", "mit"),
+    ("permission is hereby granted, free of charge, to any person obtaining a copy", "", "mit"),
+    ("licensed under the apache license", _version(2), "apache-2"),
+    ("licensed under", r" cc by-nc(?![-\w])", "cc-by-nc"),
+    ("licensed under", r" cc by-sa(?![-\w])", "cc-by-sa"),
+    ("creative commons attribution", r"[- ](?:noncommercial){e<=1}(?![-\w])", "cc-by-nc"),
+    ("creative commons attribution", r"[- ](?:sharealike){e<=1}(?![-\w])", "cc-by-sa"),
+    ("gnu general public license", _version(2), "gpl-2"),
+    ("gnu general public license", _version(3), "gpl-3"),
+    ("gnu lesser general public license", "", "lgpl"),
+    ("gnu affero general public license", "", "agpl"),
+    ("mozilla public license", _version(2), "mpl-2"),
+    ("redistribution and use in source and binary forms, with or without modification", "", "bsd"),
+]
 CHARS_PER_EDIT = 12  # one edit is allowed for so many characters of a notice
+PATTERN_CHARS = 24  # room for what follows the part with edits
 
 _FOLD = np.where(W.ASCII_LOWER < 33, 32, W.ASCII_LOWER).astype(np.uint8)
 _MATCH = StructType([StructField("label", StringType()), *(StructField(n, LongType()) for n in ("start", "end", "edits", "length"))])
@@ -61,13 +72,13 @@ def _searcher():
     import ahocorasick
     import regex
 
-    seeds: dict[str, list[tuple[str, int, int]]] = {}
-    patterns = {}
-    for notice in NOTICES:
+    seeds: dict[str, list[tuple[int, int, int]]] = {}
+    patterns = []
+    for k, (notice, follows, _) in enumerate(NOTICES):
         edits = len(notice) // CHARS_PER_EDIT
-        patterns[notice] = regex.compile(f"(?:{regex.escape(notice, special_only=True)}){{e<={edits}}}", regex.BESTMATCH)
+        patterns.append(regex.compile(f"(?:{regex.escape(notice, special_only=True)}){{e<={edits}}}{follows}", regex.BESTMATCH))
         for at, piece in pieces(notice, edits):
-            seeds.setdefault(piece, []).append((notice, at, edits))
+            seeds.setdefault(piece, []).append((k, at, edits))
     automaton = ahocorasick.Automaton()
     for piece, uses in seeds.items():
         automaton.add_word(piece, (len(piece), uses))
@@ -75,32 +86,39 @@ def _searcher():
     return automaton, patterns
 
 
+def best_apart(found: list[dict]) -> list[dict]:
+    """The matches that overlap no better one: fewer edits first, then longer and earlier ones."""
+    starts: list[int] = []
+    kept: list[dict] = []
+    for m in sorted(found, key=lambda m: (m["edits"], -m["length"], m["start"], m["label"])):
+        i = bisect_left(starts, m["end"])
+        if not i or kept[i - 1]["end"] <= m["start"]:
+            starts.insert(i, m["start"])
+            kept.insert(i, m)
+    return kept
+
+
 def notices_in(folded: np.ndarray) -> list[dict]:
-    """The notices in the bytes of a folded text, with their spans in characters and numbers of edits.
+    """The notices in the bytes of a folded text, in order, with their spans in characters and numbers of edits.
 
     Where several match the same place, the one with the fewest edits counts.
     """
     automaton, patterns = _searcher()
     kept_bytes = np.append(True, (folded[1:] != 32) | (folded[:-1] != 32))[: len(folded)]
     text = folded[kept_bytes].tobytes().decode("utf-8", "replace")
-    areas: dict[str, list[list[int]]] = {}
+    found = []
+    searched = [0] * len(NOTICES)  # the end of each notice's last match
     for end, (length, uses) in automaton.iter(text):
-        for notice, at, edits in uses:
+        for k, at, edits in uses:
             start = end + 1 - length - at
-            a, b = max(0, start - edits), start + len(notice) + edits
-            known = areas.setdefault(notice, [])
-            if known and a <= known[-1][1]:
-                known[-1][1] = max(b, known[-1][1])
-            else:
-                known.append([a, b])
-    found = [
-        {"label": NOTICES[notice], "start": m.start(), "end": m.end(), "edits": sum(m.fuzzy_counts), "length": len(notice)}
-        for notice, spans in areas.items() for a, b in spans for m in patterns[notice].finditer(text, a, b)
-    ]
-    kept: list[dict] = []
-    for m in sorted(found, key=lambda m: (m["edits"], -m["length"], m["start"], m["label"])):
-        if all(m["end"] <= k["start"] or k["end"] <= m["start"] for k in kept):
-            kept.append(m)
+            if end < searched[k]:
+                continue
+            notice, _, label = NOTICES[k]
+            m = patterns[k].search(text, max(0, start - edits), start + len(notice) + edits + PATTERN_CHARS)
+            if m:
+                searched[k] = m.end()
+                found.append({"label": label, "start": m.start(), "end": m.end(), "edits": sum(m.fuzzy_counts), "length": len(notice)})
+    kept = best_apart(found)
     if kept and len(text) < len(folded):
         # Where the characters of `text` are among all; each has one byte that doesn't continue another.
         places = np.flatnonzero(kept_bytes[(folded & 0xC0) != 0x80])

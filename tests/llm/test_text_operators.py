@@ -171,6 +171,52 @@ def test_wrapped_and_indented_licenses(spark):
     assert [texts[i][got[i][0].start : got[i][0].end] for i in (0, 1, 3)] == [notice, texts[1], texts[3][2:]]
 
 
+def notices(text):
+    return [(m["label"], m["edits"]) for m in licenses.notices_in(licenses._FOLD[np.frombuffer(text.encode(), np.uint8)])]
+
+
+@pytest.mark.parametrize("text", [
+    "Licensed under CC BY-ND 4.0", "Licensed under CC BY-NC-SA 4.0", "Licensed under the Apache License, Version 1.1", "GNU General Public License, version 1",
+    "GNU General Public License, version 2.1", "Mozilla Public License, version 1.1", "released under the MPL license", "Creative Commons Attribution-NoDerivatives", "GPL",
+])
+def test_other_versions_and_variants_get_no_label(text):
+    assert notices(text) == notices(f"{text}.") == []
+
+
+def test_misspelt_and_neighbouring_licenses():
+    assert notices("Licensd under the Apach License, Version 2.0") == [("apache-2", 2)]
+    assert notices("GNU Genral Public License verson 3.0.") == [("gpl-3", 2)]
+    assert notices("licensed under cc by-sa 4.0, licensed under cc by-nc 4.0") == [("cc-by-sa", 0), ("cc-by-nc", 0)]
+    assert notices("Mozila Public License, version 2.0 Mozilla Public License, version 2.0 " * 3) == [("mpl-2", 1), ("mpl-2", 0)] * 3
+
+
+def test_pieces_find_what_a_search_of_the_whole_text_finds():
+    r = random.Random(7)
+    for _ in range(300):
+        notice, _, label = r.choice(licenses.NOTICES)
+        tail = {"mit": " mit license", "apache-2": ", version 2.0", "gpl-2": ", version 2", "gpl-3": " v3", "mpl-2": " 2.0"}.get(label, "")
+        tail = tail if "permission" not in notice else ""
+        if "licensed under" == notice:
+            tail = f" {label.replace('-', ' ', 1)}"
+        if "creative" in notice:
+            tail = "-noncommercial" if label == "cc-by-nc" else "-sharealike"
+        chars = list(notice)
+        for _ in range(r.randint(0, len(notice) // licenses.CHARS_PER_EDIT)):
+            chars[r.randrange(len(chars))] = r.choice(["", "x", "zz"[:1], "é"])
+        text = "some words, " * r.randint(0, 3) + "".join(chars) + tail + r.choice(["", ".", " and more"])
+        _, patterns = licenses._searcher()
+        k = next(k for k, n in enumerate(licenses.NOTICES) if n[0] == notice and n[2] == label)
+        assert patterns[k].search(text) and label in [found for found, _ in notices(text)]
+
+
+def test_license_table_odd_rows(spark):
+    rows = [(1, "licensed under cc by-sa " * 20_000, "x"), (2, "", "x"), (2, "", "x"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, licenses string")
+    got = {r.doc_id: r for r in licenses.license_report(docs).collect()}
+    assert licenses.license_report(docs).count() == 4 and licenses.license_report(docs.limit(0)).count() == 0
+    assert (got[1].labels, got[2].labels, got[None].n_words) == ("cc-by-sa", "", 0)
+
+
 def test_url_rules(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/en/1"), ("block", "com", "/de/")]
     urls = ["http://A.Example.org/en/12?x", "x://b.org/q#r", "http://example.org", "h://com/de/", "h://xcom/de/", "h://spam-farm.net/", "no", None, "h:///x"]
