@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.components import stored
 
 MIN_WORDS = 50
+WORD = r"[^ \t-\r]+"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,14 +34,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def line_runs(docs: DataFrame, text_col: str, min_words: int) -> DataFrame:
     """For each line the shortest runs from there and up to there that hold `min_words` words, as a name and their first and last line.
 
-    A run that is both is listed once.  Words are counted as a line's spaces plus
-    one.  Blank lines are passed over.
+    A run that is both is listed once.  Words are runs of anything but white space;
+    lines without any are passed over.
     """
     line = F.col("line")
     lines = (
         docs.select("doc_id", F.xxhash64(text_col).alias("text_id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-        .where(F.trim(line) != "")
-        .select("doc_id", "text_id", "at", F.xxhash64(line).alias("run0"), (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"))
+        .select("doc_id", "text_id", "at", F.xxhash64(line).alias("run0"), F.regexp_count(line, F.lit(WORD)).alias("words"))
+        .where("words > 0")
     )
     in_order = Window.partitionBy("doc_id", "text_id").orderBy("at")
     # A row that the table holds twice is one document.

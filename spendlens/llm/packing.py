@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.tokens import token_ids
+from spendlens.llm.tokens import Encoder, token_ids
 
 SENTENCE_PENALTY = 4.0  # a cut inside a document, in tokens of padding
 WORD_PENALTY = 64.0  # a cut inside a sentence
@@ -174,8 +174,9 @@ def pack_documents(
         closing = np.array([end_id], "<u4")
 
         def documents() -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+            encoder = Encoder(tokenizer)
             for batch in batches:
-                ids = token_ids(batch[text], tokenizer)
+                ids = token_ids(batch[text], encoder)
                 yield batch.select(list(keys)), (np.append(x, closing) for x in ids)
 
         yield from pack_stream(documents(), sentence_end_ids(tokenizer), size, TaskContext.get().partitionId() << 33)

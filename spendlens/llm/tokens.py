@@ -3,8 +3,8 @@
 Most text repeats a vocabulary, while running a subword merge costs about a
 microsecond a byte.  Texts are therefore cut where the tokenizer always cuts as
 well: before white space that follows other text, and between an ASCII letter and
-a mark.  A distinct piece is encoded once per Python worker and found again by the
-64-bit hash of its bytes.  Joining the pieces' ids gives exactly the ids of the
+a mark.  A distinct piece is encoded once per task and found again by the 64-bit hash
+of its bytes.  Joining the pieces' ids gives exactly the ids of the
 whole text.
 """
 
@@ -23,7 +23,9 @@ from pyspark.sql.types import LongType
 
 from spendlens.llm import words as W
 
-KNOWN_PIECES = 1_500_000  # about 30 bytes each; with more, a worker starts anew at its next block
+# What a task remembers, about 40 MB; with more, it starts anew at its next block.
+KNOWN_PIECES = 1_000_000
+KNOWN_IDS = 4_000_000
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
@@ -130,67 +132,54 @@ class Encoder:
         ends = np.append(np.flatnonzero(ids == its_id), len(ids))
         self.known.add(hashes, ids[ids != its_id], np.diff(ends, prepend=-1) - 1)
 
-    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For rows in blocks of about equal size: the first id and number of ids of each piece in
-        `known.ids`, and the rows + 1 positions of the rows' pieces."""
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For rows in blocks of about equal size: known ids, the first of them and their number for
+        each piece, and the rows + 1 positions of the rows' pieces."""
         data, offsets = W.row_bytes(texts)
         first = 0
         while first < len(offsets) - 1:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + W.BLOCK_BYTES, side="right")) - 1)
-            yield self._block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+            part, own = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+            held = part.tobytes() if self.in_pieces else b""
+            yield self._in_pieces(part, own) if self.in_pieces and not any(s.encode() in held for s in self.specials) else self._whole(part, own)
             first = last
 
-    def _block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each text is one piece, which isn't remembered."""
+        bounds = offsets.tolist()
+        ids = [np.array(self.encode(data[a:b].tobytes().decode("utf-8", "replace")) if b > a else [], "<u4") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        count = np.array([len(i) for i in ids], np.int64)
+        return np.concatenate(ids), np.cumsum(count) - count, count, np.arange(len(ids) + 1)
+
+    def _in_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         starts = piece_starts(data, offsets)
-        whole = not self.in_pieces
-        if self.in_pieces:
-            held = data.tobytes()
-            whole = any(s.encode() in held for s in self.specials)
-        if whole:
-            starts = np.unique(offsets[:-1][np.diff(offsets) > 0])
         ends = np.append(starts[1:], len(data))
         hashes, at, inverse = np.unique(W.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         # Only here: positions found for a block point into the ids that are known now.
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > KNOWN_PIECES or self.known.used > KNOWN_IDS:
             self.known = Pieces()
         first, count = self.known.find(hashes)
         new = np.flatnonzero(count < 0)
         if len(new):
-            texts = [data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)]
-            if whole:
-                ids = [np.array(self.encode(t), "<u4") for t in texts]
-                self.known.add(hashes[new], np.concatenate(ids), np.array([len(i) for i in ids], np.int64))
-            else:
-                self._learn(texts, hashes[new])
+            self._learn([data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)], hashes[new])
             missing = count < 0
             first[missing], count[missing] = self.known.find(hashes[missing])
-        return first[inverse], count[inverse], np.searchsorted(starts, offsets)
-
-
-_encoders: dict[str, Encoder] = {}
-
-
-def _shared(path: str) -> Encoder:
-    """One encoder per Python worker, kept between tasks with the pieces it has seen."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+        return self.known.ids, first[inverse], count[inverse], np.searchsorted(starts, offsets)
 
 
-def count_tokens(texts: pa.Array, path: str) -> np.ndarray:
+def count_tokens(texts: pa.Array, encoder: Encoder) -> np.ndarray:
     """The number of tokens of each text; null texts have none."""
     out = [np.zeros(0, np.int64)]
-    for _, counts, rows in _shared(path)(texts):
+    for _, _, counts, rows in encoder(texts):
         out.append(np.diff(np.append(0, np.cumsum(counts))[rows]))
     return np.concatenate(out)
 
 
-def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
+def token_ids(texts: pa.Array, encoder: Encoder) -> Iterator[np.ndarray]:
     """The ids of each text as little-endian unsigned 32-bit integers."""
-    encoder = _shared(path)
-    for first, counts, rows in encoder(texts):
+    for known, first, counts, rows in encoder(texts):
         upto = np.append(0, np.cumsum(counts))
-        ids = encoder.known.ids[np.repeat(first - upto[:-1], counts) + np.arange(upto[-1])]
+        ids = known[np.repeat(first - upto[:-1], counts) + np.arange(upto[-1])]
         bounds = upto[rows].tolist()
         yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
 
@@ -203,8 +192,10 @@ def n_tokens(text: Column, path: str) -> Column:
     """
 
     @F.arrow_udf(LongType())
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(count_tokens(texts, path))
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(path)  # freed with the task, as the worker goes on to others
+        for texts in batches:
+            yield pa.array(count_tokens(texts, encoder))
 
     return count(text)
 

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 _PIECE = 1 << 19
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -33,6 +35,11 @@ _WINDOW_BASE = np.uint64(0xD1342543DE82EF95)
 _powers: dict[int, np.ndarray] = {}
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of limited size, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _power_table(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size-1) modulo 2**64, kept between calls for the usual size."""
     table = _powers.get(base)

@@ -93,13 +93,42 @@ def test_repeated_passages_go_to_their_last_line(spark):
 
 def test_repeated_lines_match_brute_force(spark):
     r = random.Random(4)
-    lines = ["a", "b b", "c c c c", "d d d d d d d", "e e e e e e e e e e e"]
+    lines = ["a", " " * 60 + "}", "c  c\tc c", "\t\td d d d d d d ", "e e e e e e e e e e e"]
     texts = [r.choices(lines, k=r.randint(1, 14)) for _ in range(40)]
     got = line_dedup.remove_repeated_lines(spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), 12)
     assert {x.doc_id: x.text for x in got.collect()} == {i: "\n".join(t) for i, t in enumerate(brute.without_repeated_lines(texts, 12))}
 
 
+def test_indented_lines_that_many_documents_share_stay(spark):
+    rows = [(i, f"only in {i}\n{' ' * 60}}}\n\t \t") for i in range(3)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == rows
+    assert line_dedup.remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_line_dedup_runs_without_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = line_dedup.remove_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_pipeline_over_a_small_corpus(spark, tmp_path):
+    r = random.Random(9)
+    prose = lambda n: " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(n))
+    item, good, shared = prose(30), [prose(60) for _ in range(6)], prose(60)
+    texts = good + [None, "", "too short", good[0], f"{prose(40)} {item} {prose(10)}", f"{prose(50)}\n{shared}", f"{prose(50)}\n{shared}", "again and " * 200]
+    rows = [(i, t, None if i == 1 else "en", "src", None if t is None else len(t)) for i, t in enumerate(texts)] + [(2, good[2], "en", "src", 1)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, folder).toPandas()
+    # Copies, junk and the benchmark passage are gone; the later copy of a shared line is, too.
+    assert set(packed.doc_id) == {0, 1, 2, 3, 4, 5, 11, 12}
+    ids, whole = packed.groupby("doc_id")["length"].sum(), packed.groupby("doc_id")["doc_tokens"].first()
+    # The document that the table holds twice is packed twice.
+    assert (ids == whole * [2 if i == 2 else 1 for i in ids.index]).all() and ids[12] < 0.6 * ids[11]
+    empty = str(tmp_path / "empty")
+    spark.createDataFrame([], schema).write.parquet(f"{empty}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{empty}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, empty).count() == 0

@@ -41,21 +41,20 @@ def test_token_ids_equal_the_library(name):
     texts = odd_texts(3000)
     model = Tokenizer.from_file(tokenizer_path(name))
     want = [model.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert [x.tolist() for x in tokens.token_ids(pa.array(texts), tokenizer_path(name))] == want
-    assert tokens.count_tokens(pa.array(texts), tokenizer_path(name)).tolist() == [len(x) for x in want]
+    assert [x.tolist() for x in tokens.token_ids(pa.array(texts), tokens.Encoder(tokenizer_path(name)))] == want
+    assert tokens.count_tokens(pa.array(texts), tokens.Encoder(tokenizer_path(name))).tolist() == [len(x) for x in want]
 
 
 def test_token_ids_stay_right_when_known_pieces_are_dropped(monkeypatch):
     from tokenizers import Tokenizer
 
     monkeypatch.setattr(tokens, "KNOWN_PIECES", 5)
-    monkeypatch.setattr(tokens, "_encoders", {})
     monkeypatch.setattr(W, "BLOCK_BYTES", 60)
     path = tokenizer_path("word_bpe_49k.json")
     texts = [f"the same words and number{k} other{k * k} things" for k in range(40)]
     model = Tokenizer.from_file(path)
     want = [model.encode(t, add_special_tokens=False).ids for t in texts]
-    assert [x.tolist() for x in tokens.token_ids(pa.array(texts), path)] == want
+    assert [x.tolist() for x in tokens.token_ids(pa.array(texts), tokens.Encoder(path))] == want
 
 
 def test_sentencepiece_counts():
@@ -64,7 +63,7 @@ def test_sentencepiece_counts():
     path = tokenizer_path("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = ["Some plain text.", "", None, "two  spaces"]
-    assert tokens.count_tokens(pa.array(texts), path).tolist() == [len(model.encode(t or "")) for t in texts]
+    assert tokens.count_tokens(pa.array(texts), tokens.Encoder(path)).tolist() == [len(model.encode(t or "")) for t in texts]
 
 
 def test_token_counts_replace_clashing_columns(spark):
