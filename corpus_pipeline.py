@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from spendlens.llm import contamination, line_dedup, packing, quality_rules, similar_documents
 from spendlens.llm.components import stored
 from spendlens.llm.queries import tokenizer_file
+from spendlens.llm.words import limit_batches
 from spendlens.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.  Texts go to Python workers in small batches, here and in later stages."""
+    limit_batches(spark)
     return quality_rules.keep_good_documents(docs)
 
 
