@@ -15,6 +15,7 @@ import numpy as np
 POINTS = 8  # solves in the upper half plane; those below are their conjugates
 SPARE = 8  # columns beyond the eigenvalues inside, so that close ones outside don't slow convergence
 ROUNDS = 60
+HALVINGS = 9  # an interval is so many halvings shorter than the range it is looked for in
 
 
 def count_above(a: np.ndarray, shift: float) -> int:
@@ -80,15 +81,10 @@ def leading_eigenvectors(a: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]
     a = a / size
     zero = 4 * len(a) * np.finfo(float).eps
     k = min(k, count_above(a, zero))
-    _, high = _cut(lambda x: count_above(a, x) > 0, zero, 1 + 1e-9, 12)
+    high = 1 + 1e-9
     while len(values) < k:
-        # All eigenvalues above `high` are known.  The interval ends where they fall to an eighth, or just below the last one wanted.
-        low = max(high / 8, zero)
-        if count_above(a, low) >= k:
-            low, _ = _cut(lambda x: count_above(a, x) >= k, low, high, 12)
-        number = count_above(a, low) - len(values)
-        if number:
-            more, their = _inside(a, low, high, number, vectors)
-            values, vectors = np.append(values, more), np.hstack([vectors, their])
-        high = low
+        # All eigenvalues above `high` are known.  A short interval around the next one keeps others well outside.
+        low, high = _cut(lambda x: count_above(a, x) > len(values), zero, high, HALVINGS)
+        more, their = _inside(a, low, high, count_above(a, low) - len(values), vectors)
+        values, vectors, high = np.append(values, more), np.hstack([vectors, their]), low
     return values[:k] * size, vectors[:, :k]

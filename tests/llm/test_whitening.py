@@ -13,6 +13,9 @@ def matrices():
     r = np.random.default_rng(1)
     yield from (np.eye(10), np.diag([5, 5, 5, 1, 1, 1.0]), np.zeros((5, 5)), np.array([[2.0]]), np.diag([1e6, 1, 1e-3, 1e-6, 1e-9]))
     yield np.cov(r.standard_normal((3, 64)).T)
+    # Few large eigenvalues above many close ones.
+    turned = np.linalg.qr(r.standard_normal((64, 64)))[0]
+    yield (turned * np.append([6475, 2138], np.linspace(1100, 760, 62))) @ turned.T
     for _ in range(40):
         x = r.standard_normal((r.integers(1, 60), n := r.integers(1, 30))) * 10 ** r.uniform(-3, 3, n)
         yield x.T @ x
