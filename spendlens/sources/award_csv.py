@@ -1,26 +1,25 @@
 """Reading delivered award CSV files, and taking a sample in delivery order.
 
 Files may hold any columns in any order: the 18 award columns are found by
-header name, and files with the same header are read together by Spark's CSV
-parser.  A quoted value may hold line breaks, so a file is never split; one
-task streams through it, and many files are read in parallel.
+header name.  Large files are cut into records by many tasks.
 """
 
 from __future__ import annotations
 
-import csv
+import os
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .csv_records import RANGE_BYTES, fields, read_records
 from .tables import DELIVERY_ORDER, POSITION_COLUMNS, RAW_AWARD_COLUMNS
 
-CORRUPT = "_corrupt_record"
-PARSED_SCHEMA = ", ".join(f"{c} string" for c in [*RAW_AWARD_COLUMNS, CORRUPT, "source_file"]) + ", source_line long"
+ROWS_SCHEMA = ", ".join(f"{c} string" for c in [*RAW_AWARD_COLUMNS, "source_file"]) + ", source_line long"
+MALFORMED_SCHEMA = f"source_file string, source_line long, text string, {RAW_AWARD_COLUMNS[0]} string"
 
 
 @dataclass
@@ -31,72 +30,52 @@ class CsvRead:
     rejected_files: list[str]  # files whose header lacks one of the 18 columns
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    """The column names in the first record of the file at `path`, or None if there is no such file."""
+def _plain(path: str) -> str:
+    """The path without scheme and host, as it was before any URL encoding."""
+    return unquote(urlsplit(path).path) if urlsplit(path).scheme else path
+
+
+def _existing(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The paths that exist, with one listing for each folder."""
     jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(path)
-    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(file):
-        return None
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
-    try:
-        line = reader.readLine()
-        while line == "":
-            line = reader.readLine()
-    finally:
-        reader.close()
-    return tuple(next(csv.reader([line.lstrip("\ufeff")]))) if line else ()
-
-
-def _read_same_header(spark: SparkSession, paths: list[str], header: tuple[str, ...]) -> DataFrame:
-    """Records of files that share `header`, numbered from 1 in each file."""
-    # Fields are named by place: a header may repeat a name.
-    schema = ", ".join(f"_{i} string" for i in range(len(header))) + f", {CORRUPT} string"
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("columnPruning", False)  # a record with too few or too many fields shows only when all are parsed
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("maxColumns", max(20480, len(header) + 1))
-        .csv(paths)
-        .select(*[F.col(f"_{header.index(c)}").alias(c) for c in RAW_AWARD_COLUMNS], CORRUPT,
-                F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_path").alias("_path"),
-                F.monotonically_increasing_id().alias("_row"))
-    )
-    # A file's records lie together in one partition, so the smallest id of a file is its first record's.
-    first = raw.groupBy("_path").agg(F.min("_row").alias("_first"))
-    return raw.join(first, "_path").select(
-        *RAW_AWARD_COLUMNS, CORRUPT, "source_file", (F.col("_row") - F.col("_first") + 1).alias("source_line"))
-
-
-def read_awards_csv(spark: SparkSession, paths: list[str]) -> CsvRead:
+    by_folder = defaultdict(list)
+    for path in paths:
+        by_folder[os.path.dirname(path)].append(path)
+    found = set()
+    for folder, members in by_folder.items():
+        place = jvm.org.apache.hadoop.fs.Path(folder or ".")
+        fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = {f.getPath().getName() for f in fs.listStatus(place)} if fs.exists(place) else set()
+        found |= {m for m in members if os.path.basename(m) in names}
+    return found
+
+
+def read_awards_csv(spark: SparkSession, paths: list[str], range_bytes: int = RANGE_BYTES) -> CsvRead:
     """Read award CSV files (header, UTF-8, `"` quotes, doubled inside values), all values as text.
 
     Other columns than the 18 are ignored, and so are blank lines.  An empty field reads as NULL.
     source_line counts the file's records after the header.  Files that do not exist, and files
-    that lack one of the 18 columns, are skipped and listed.
+    that lack one of the 18 columns, are skipped and listed.  A file of more than `range_bytes`
+    is read by several tasks.
     """
-    missing, rejected, by_header = [], [], defaultdict(list)
-    for path in paths:
-        header = _header(spark, path)
-        if header is None:
-            missing.append(path)
-        elif set(RAW_AWARD_COLUMNS) <= set(header):
-            by_header[header].append(path)
-        else:
-            rejected.append(path)
-    parts = [_read_same_header(spark, files, header) for header, files in by_header.items()]
-    parsed = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], PARSED_SCHEMA)
-    # The text is parsed once; both outputs read the stored copy.
-    parsed = materialize(parsed)
-    bad = F.col(CORRUPT).isNotNull()
-    rows = parsed.where(~bad).select(*RAW_AWARD_COLUMNS, *POSITION_COLUMNS)
-    malformed = parsed.where(bad).select("source_file", "source_line", F.col(CORRUPT).alias("text"), RAW_AWARD_COLUMNS[0])
-    return CsvRead(rows, malformed, missing, rejected)
+    existing = _existing(spark, paths)
+    found = [p for p in paths if p in existing]
+    missing = [p for p in paths if p not in existing]
+    if not found:
+        return CsvRead(*(spark.createDataFrame([], s) for s in (ROWS_SCHEMA, MALFORMED_SCHEMA)), missing, [])
+    records = read_records(spark, found, range_bytes)
+    names = fields(F.ltrim(F.col("text"), F.lit("\ufeff")))
+    headers = records.where("number = 0").select("path", names.alias("names"))
+    headers = materialize(headers.select("path", F.size("names").alias("width"), F.array(*[F.array_position("names", c) for c in RAW_AWARD_COLUMNS]).alias("places")))
+    complete = ~F.array_contains("places", 0)
+    usable = {_plain(r["path"]) for r in headers.where(complete).select("path").collect()}
+    rejected = [p for p in found if _plain(p) not in usable]
+    name = F.url_decode(F.replace(F.element_at(F.split("path", "/"), -1), F.lit("+"), F.lit("%2B")))
+    values = records.where("number > 0").join(headers.where(complete), "path").select(
+        "text", "width", "places", fields(F.col("text")).alias("values"), name.alias("source_file"), F.col("number").alias("source_line"))
+    whole = F.size("values") == F.col("width")
+    columns = [F.get("values", F.col("places")[i].cast("int") - 1).alias(c) for i, c in enumerate(RAW_AWARD_COLUMNS)]
+    return CsvRead(values.where(whole).select(*columns, *POSITION_COLUMNS), values.where(~whole).select(*POSITION_COLUMNS, "text", columns[0]), missing, rejected)
 
 
 def sample_awards(raw: DataFrame, n: int = 50_000) -> DataFrame:

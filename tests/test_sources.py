@@ -1,11 +1,15 @@
 """The CSV reader, the sample, positions and the stored tables."""
 
+import csv
+import io
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from spendlens.functions.ranking import with_position
 from spendlens.sources import award_csv, flag_store, store
+from spendlens.sources.csv_records import _fixed_ranges, read_records
 from spendlens.sources.tables import RAW_AWARD_COLUMNS
 
 HEADER = ",".join(RAW_AWARD_COLUMNS)
@@ -64,6 +68,28 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert spark.conf.get("spark.sql.csv.parser.columnPruning.enabled") == before
 
 
+def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    # made-up rows: quoted line breaks, doubled quotes, blank lines and a value longer than a range
+    r = random.Random(3)
+    parts = ["a", "b c", ",", "\n", "\n\n", '"', "é", " "]
+    values = [["".join(r.choices(parts, k=r.randint(0, 12))) for _ in RAW_AWARD_COLUMNS] for _ in range(400)]
+    values[200][3] = "long\n\n" * 500
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator="\n", quoting=csv.QUOTE_ALL)
+    for i, row in enumerate(values):
+        writer.writerow(row)
+        out.write("\n" * (i % 3))
+    file = tmp_path / "a large+file.csv"
+    file.write_text(f"{HEADER}\n{out.getvalue()}", encoding="utf-8")
+    got = award_csv.read_awards_csv(spark, [str(file)], range_bytes=1500)
+    rows = {x["source_line"]: [x[c] for c in RAW_AWARD_COLUMNS] for x in got.rows.collect()}
+    assert rows == {i: [v or None for v in row] for i, row in enumerate(values, 1)}
+    assert {x["source_file"] for x in got.rows.select("source_file").distinct().collect()} == {file.name}
+    assert read_records(spark, [str(file)], 1500).select("number").distinct().count() == 401
+    with _fixed_ranges(spark, 1500):
+        assert spark.read.text(str(file)).rdd.getNumPartitions() > 20
+
+
 def test_sample_takes_first_rows_in_delivery_order(spark, tiny):
     from spendlens.sources.tables import award_feed
 
