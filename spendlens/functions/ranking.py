@@ -41,3 +41,21 @@ def small_rank(df: DataFrame, *order: Column | str, name: str = "rank") -> DataF
     from pyspark.sql import Window
 
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_totals(df: DataFrame, order: str, sums: list[str]) -> DataFrame:
+    """Replaces the columns `sums` by their totals up to each row in `order`, which has no ties.
+
+    Every range of the order sums up its own rows; one row per range carries the totals before it.
+    """
+    from pyspark.sql import Window
+
+    checkpoint_root(df.sparkSession)
+    # Stored with its range number: sampling the ranges again could give others.
+    ranges = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_range").agg(*[F.sum(c).alias(f"_{c}") for c in sums])
+    before = totals.select("_range", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
+    within = Window.partitionBy("_range").orderBy(order)
+    joined = ranges.join(F.broadcast(before), "_range")
+    return joined.withColumns({c: F.sum(c).over(within) + F.col(f"_{c}") for c in sums}).select(*df.columns)

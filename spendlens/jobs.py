@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from .operators import approx as AP
 from .operators import clean as C
+from .operators import companies as CO
 from .operators import detect as D
 from .operators import eda as EDA
 from .operators import enrich as E
 from .operators import explain as X
 from .operators import features as FT
 from .operators import inject as I
+from .operators import model_runs as MR
 from .operators import quality as Q
 from .operators import reports as R
 from .operators import review as RV
@@ -354,6 +356,16 @@ def apply_feedback(spark: SparkSession, d: str) -> DataFrame:
     return store.write_table(RV.apply_feedback(flags, verdicts), os.path.join(out, "feedback"))
 
 
+def compare_model_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Which awards version v1.0 newly flags, still flags or no longer flags, against v0.9."""
+    return MR.compare_model_runs(_prior(spark, d), T.verdicts(spark, d))
+
+
+def score_cutoff_from_reviews(spark: SparkSession, d: str) -> DataFrame:
+    """How far down the forest's ranking verdicts still meet the actionability target."""
+    return MR.score_cutoff_from_reviews(_prior(spark, d), T.verdicts(spark, d))
+
+
 def audit_events(spark: SparkSession, d: str) -> DataFrame:
     """Appends the audit rows to an append-only log (keyed by source and id) and returns the log."""
     apply_scale_conf(spark)
@@ -382,6 +394,12 @@ def constraint_check(spark: SparkSession, d: str) -> DataFrame:
                               T.verdicts(spark, d))
 
 
+def similar_vendors(spark: SparkSession, d: str) -> DataFrame:
+    """Companies that may have registered twice under slightly different names."""
+    apply_scale_conf(spark)
+    return CO.similar_vendors(T.read_table(spark, d, "vendor_registrations"))
+
+
 # Exploratory statistics ------------------------------------------------------
 
 def amount_profile(spark: SparkSession, d: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Incremental loading of delivered award files as a file stream.
 
-Each micro-batch (by default one delivered file) is cleaned as in the batch
-load, new vendor names are appended, and the batch's records are written to
-their own partition.  Of the rows with one award key, the first by file name
-and line counts: a batch skips awards loaded from an earlier place, and a file
-that arrives late replaces those from a later one.  So the loaded records do
-not depend on the order or the batches in which files arrive.  Vendor frequencies and z-scores are global, so they are
-recomputed over everything loaded once the stream has caught up.
+Each micro-batch (by default one delivered file, as Parquet or CSV) is cleaned as in
+the batch load, and its awards are appended to a log, in partitions by a hash of the
+award key.  Of the rows with one key the first by file name and line counts: a batch
+skips awards that are stored from an earlier place, and a file that arrives late
+replaces those from a later one.  Vendors, contracts, records, frequencies and z-scores
+are derived from the first row of every award once the stream has caught up.  So none
+of the tables depends on the order or the batches in which files arrive.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..operators import clean as C
 from ..operators import enrich as E
 from ..operators import star as S
+from ..sources.award_csv import read_awards_csv
 from ..sources.tables import RAW_AWARD_COLUMNS
 from .sinks import others, read_or_none, write_batch
 
@@ -29,7 +31,9 @@ RAW_FEED_SCHEMA = StructType(
     [StructField(c, StringType()) for c in RAW_AWARD_COLUMNS]
     + [StructField("source_file", StringType()), StructField("source_line", LongType())]
 )
-BATCH = "batch_id"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+BATCH, BUCKET = "batch_id", "key_bucket"
+BUCKETS = 32
 
 
 @dataclass
@@ -37,16 +41,8 @@ class LoadPaths:
     root: str
 
     @property
-    def records(self) -> str:
-        return os.path.join(self.root, "records")
-
-    @property
-    def vendors(self) -> str:
-        return os.path.join(self.root, "vendors")
-
-    @property
-    def contracts(self) -> str:
-        return os.path.join(self.root, "contracts")
+    def awards(self) -> str:
+        return os.path.join(self.root, "awards")
 
     @property
     def derived(self) -> str:
@@ -57,86 +53,77 @@ class LoadPaths:
         return os.path.join(self.root, "_checkpoint")
 
 
-def load_batch(batch: DataFrame, batch_id: int, loaded_vendors: DataFrame, paths: LoadPaths) -> None:
-    """Load one micro-batch: unseen awards become records, unseen names become vendors."""
+def load_batch(batch: DataFrame, batch_id: int, paths: LoadPaths) -> None:
+    """Append the awards of one micro-batch that aren't stored from an earlier place.
+
+    Of what is stored, only keys and places in the batch's own key partitions are read.
+    """
     spark = batch.sparkSession
     bid = f"{batch_id:012d}"
-    clean = C.clean_awards(batch)
-    seen = others(spark, paths.records, BATCH, bid)
+    clean = C.clean_awards(batch).withColumn(BUCKET, F.pmod(F.xxhash64(C.KEY), F.lit(BUCKETS)).cast("int")).persist()
+    new = clean
+    seen = others(spark, paths.awards, BATCH, bid)
     if seen is not None:
+        own = [r[BUCKET] for r in clean.select(BUCKET).distinct().collect()]
         place = F.struct("source_file", "source_line")
-        stored = seen.groupBy(C.KEY).agg(F.min(place).alias("_stored"))
-        clean = clean.join(stored, C.KEY, "left").where(F.col("_stored").isNull() | (place < F.col("_stored"))).drop("_stored")
-    # Three tables are written from this batch's unseen awards; keep them for the batch.
-    clean = clean.persist()
-    stored_vendors = loaded_vendors.select("vendor_id", "recipient_name")
-    earlier = others(spark, paths.vendors, BATCH, bid)
-    if earlier is not None:
-        stored_vendors = stored_vendors.unionByName(earlier.select("vendor_id", "recipient_name"))
-    new_vendors = S.build_vendors(clean, stored_vendors).persist()
-    records = S.build_records(clean, stored_vendors, new_vendors)
-    write_batch(new_vendors, paths.vendors, BATCH, bid)
-    write_batch(S.build_contracts(clean), paths.contracts, BATCH, bid)
-    write_batch(records, paths.records, BATCH, bid)
-    new_vendors.unpersist()
+        stored = seen.where(F.col(BUCKET).isin(own)).groupBy(C.KEY).agg(F.min(place).alias("_stored"))
+        new = clean.join(stored, C.KEY, "left").where(F.col("_stored").isNull() | (place < F.col("_stored"))).drop("_stored")
+    # One file for each key partition.
+    write_batch(new.repartition(BUCKET), paths.awards, BATCH, bid, outer=[BUCKET])
     clean.unpersist()
 
 
+def _start(stream: DataFrame, load: Callable[[DataFrame, int], None], paths: LoadPaths, available_now: bool):
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", paths.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_incremental_load(
-    spark: SparkSession,
-    source_dir: str,
-    loaded_vendors: DataFrame,
-    root: str,
-    files_per_batch: int = 1,
-    available_now: bool = True,
+    spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1, available_now: bool = True, file_format: str = "parquet"
 ):
-    """Start the file stream over `source_dir` (Parquet files of raw award rows).
+    """Start the file stream over `source_dir`: Parquet files of raw award rows, or `csv` files as delivered.
 
     `files_per_batch` files make one micro-batch.  With
     `available_now` the query processes what is there and stops; restarting
     with the same `root` resumes after the last committed batch.
     """
     paths = LoadPaths(root)
-    stream = (
-        spark.readStream.schema(RAW_FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: load_batch(df, bid, loaded_vendors, paths)
-    ).option("checkpointLocation", paths.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if file_format == "parquet":
+        return _start(reader.schema(RAW_FEED_SCHEMA).parquet(source_dir), lambda batch, i: load_batch(batch, i, paths), paths, available_now)
 
-def loaded_records(spark: SparkSession, root: str) -> DataFrame:
-    """The record table loaded so far (one row per award key)."""
-    return _first_of_each_award(spark.read.parquet(LoadPaths(root).records))
+    def load_csv(files: DataFrame, batch_id: int) -> None:
+        names = [r["path"] for r in files.select("path").collect()]  # at most files_per_batch
+        load_batch(read_awards_csv(files.sparkSession, names).rows, batch_id, paths)
 
+    # The stream only carries paths; the CSV reader reads the files in parallel.
+    return _start(reader.format("binaryFile").schema(FILE_SCHEMA).load(source_dir).select("path"), load_csv, paths, available_now)
 
-def _first_of_each_award(records: DataFrame) -> DataFrame:
-    return C.first_in_delivery_order(records).where("_pos = 1").drop("_pos")
 
+def loaded_awards(spark: SparkSession, root: str) -> DataFrame | None:
+    """The clean awards loaded so far, one row per award key; None before the first."""
+    stored = read_or_none(spark, LoadPaths(root).awards)
+    return None if stored is None else C.first_in_delivery_order(stored).where("_pos = 1").drop("_pos", BATCH, BUCKET)
 
-def enrich_loaded(spark: SparkSession, root: str, loaded_vendors: DataFrame) -> dict[str, DataFrame]:
-    """Vendor frequencies and category z-scores over everything loaded (recomputed, not patched)."""
-    paths = LoadPaths(root)
-    records = read_or_none(spark, paths.records)
-    if records is None:
-        return {}
-    clean_like = _first_of_each_award(records).select(C.KEY, "recipient_name", "naics_code", "total_dollars_obligated")
-    return {
-        "vendor_frequency": E.vendor_frequency(clean_like, loaded_vendors),
-        "category_zscores": E.category_zscores(clean_like),
-    }
 
+def store_tables(spark: SparkSession, root: str, loaded_vendors: DataFrame) -> dict[str, DataFrame]:
+    """Writes new vendors, contracts, records, vendor frequencies and category z-scores of everything loaded to a new folder.
 
-def store_enrichment(spark: SparkSession, root: str, loaded_vendors: DataFrame) -> dict[str, str]:
-    """Write the recomputed frequencies and z-scores to a new folder under `root`; returns their paths."""
-    out = {}
+    Returns the tables as stored; nothing before the first award.
+    """
+    awards = loaded_awards(spark, root)
+    if awards is None:
+        return {}
     folder = os.path.join(LoadPaths(root).derived, uuid.uuid4().hex)
-    for name, df in enrich_loaded(spark, root, loaded_vendors).items():
-        out[name] = os.path.join(folder, name)
-        df.write.parquet(out[name])
-    return out
-
+    vendors = S.build_vendors(awards, loaded_vendors)
+    tables = {
+        "vendors": vendors,
+        "contracts": S.build_contracts(awards),
+        "records": S.build_records(awards, loaded_vendors, vendors),
+        "vendor_frequency": E.vendor_frequency(awards, loaded_vendors),
+        "category_zscores": E.category_zscores(awards),
+    }
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(folder, name))
+    return {name: spark.read.parquet(os.path.join(folder, name)) for name in tables}

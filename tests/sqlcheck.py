@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["award_feed", "loaded_vendors", "prior_flags", "verdicts", "app_events"]
+TABLES = ["award_feed", "loaded_vendors", "prior_flags", "verdicts", "app_events", "vendor_registrations"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

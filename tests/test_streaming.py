@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from spendlens.sources.tables import RAW_AWARD_COLUMNS, loaded_vendors
 from spendlens.streaming import audit as AU
 from spendlens.streaming import feedback as FB
 from spendlens.streaming import incremental_load as IL
@@ -64,20 +65,46 @@ def test_audit_stream_appends_each_row_once(spark, tmp_path):
     assert sorted((r["source"], r["source_id"]) for r in log) == [("event", 1), ("verdict", 1)]
 
 
+def _award(key, vendor, file, line):
+    values = {"contract_award_unique_key": key, "recipient_name": vendor, "recipient_name_raw": vendor, "total_dollars_obligated": "10",
+              "naics_code": "541511", "source_file": file, "source_line": line}
+    return tuple(values.get(c) for c in IL.RAW_FEED_SCHEMA.fieldNames())
+
+
+DELIVERIES = {
+    "f1.csv": [("K1", "First"), ("K3", "second")],
+    "f2.csv": [("K1", "Second"), ("K2", "Second")],
+    "f3.csv": [("K1", "Third"), ("K2", "First"), ("K4", "Fourth")],
+}
+
+
+def _tables(spark, tiny, root):
+    tables = IL.store_tables(spark, root, loaded_vendors(spark, tiny))
+    return {name: sorted(map(str, table.collect())) for name, table in tables.items()}
+
+
 def test_incremental_load_does_not_depend_on_arrival_order(spark, tiny, tmp_path):
-    from spendlens.sources.tables import loaded_vendors
-
-    src, root = str(tmp_path / "in"), str(tmp_path / "load")
-    s = IL.RAW_FEED_SCHEMA
-
-    def award(key, vendor, file, line):
-        values = {"contract_award_unique_key": key, "recipient_name": vendor, "total_dollars_obligated": "10",
-                  "naics_code": "541511", "source_file": file, "source_line": line}
-        return tuple(values.get(c) for c in s.fieldNames())
-
-    _write(src, "f2.parquet", [award("K1", "Second", "f2.csv", 1), award("K2", "Second", "f2.csv", 2)], s, 0)
-    _write(src, "f1.parquet", [award("K1", "First", "f1.csv", 1)], s, 1)
-    _write(src, "f3.parquet", [award("K1", "Third", "f3.csv", 1)], s, 2)
-    IL.start_incremental_load(spark, src, loaded_vendors(spark, tiny), root).awaitTermination()
-    got = {r["contract_award_unique_key"]: r["recipient_name"] for r in IL.loaded_records(spark, root).collect()}
-    assert got == {"K1": "FIRST", "K2": "SECOND"}
+    results = []
+    for i, order in enumerate((["f1.csv", "f2.csv", "f3.csv"], ["f3.csv", "f2.csv", "f1.csv"], ["f2.csv", "f3.csv", "f1.csv"])):
+        src, root = str(tmp_path / f"in{i}"), str(tmp_path / f"load{i}")
+        for tick, name in enumerate(order):
+            rows = [_award(key, vendor, name, line) for line, (key, vendor) in enumerate(DELIVERIES[name], 1)]
+            _write(src, f"{name}.parquet", rows, IL.RAW_FEED_SCHEMA, tick)
+        IL.start_incremental_load(spark, src, root, files_per_batch=1 + i % 2).awaitTermination()
+        results.append(_tables(spark, tiny, root))
+        got = {r["contract_award_unique_key"]: r["recipient_name"] for r in IL.loaded_awards(spark, root).collect()}
+        assert got == {"K1": "FIRST", "K2": "SECOND", "K3": "SECOND", "K4": "FOURTH"}
+    assert results[0] == results[1] == results[2] and set(results[0]) == {"vendors", "contracts", "records", "vendor_frequency", "category_zscores"}
+
+
+def test_incremental_load_of_csv_files(spark, tiny, tmp_path):
+    src, root = tmp_path / "in", str(tmp_path / "load")
+    src.mkdir()
+    for tick, name in enumerate(("f2.csv", "f1.csv")):
+        lines = [",".join(v or "" for v in _award(key, vendor, name, 1)[:-2]) for key, vendor in DELIVERIES[name]]
+        (src / name).write_text("\n".join([",".join(RAW_AWARD_COLUMNS), *lines]) + "\n", encoding="utf-8")
+        os.utime(src / name, (1_600_000_000 + tick, 1_600_000_000 + tick))
+    for _ in range(2):  # the second start finds nothing new
+        IL.start_incremental_load(spark, str(src), root, file_format="csv").awaitTermination()
+        places = {r["contract_award_unique_key"]: (r["source_file"], r["source_line"]) for r in IL.loaded_awards(spark, root).collect()}
+        assert places == {"K1": ("f1.csv", 1), "K2": ("f2.csv", 2), "K3": ("f1.csv", 2)}
