@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.tokens import Encoder, token_ids
+from spendlens.llm.words import release_memory
 
 SENTENCE_PENALTY = 4.0  # a cut inside a document, in tokens of padding
 WORD_PENALTY = 64.0  # a cut inside a sentence
@@ -180,6 +181,7 @@ def pack_documents(
                 yield batch.select(list(keys)), (np.append(x, closing) for x in ids)
 
         yield from pack_stream(documents(), sentence_end_ids(tokenizer), size, TaskContext.get().partitionId() << 33)
+        release_memory()
 
     return given.mapInArrow(pack, ", ".join([*fields, *(f"{n} long" for n in numbers), "token_ids binary"]))
 

@@ -222,6 +222,8 @@ def similar_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
         order = np.argsort(roots, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
             found += links_in_group(nodes[part], [np.frombuffer(held[i], np.uint64) for i in part.tolist()], percent)
+        del held
+        W.release_memory()
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
     return dealt.join(sets, "node").groupBy("task", "first", "second").applyInArrow(compare, "a long, b long")

@@ -26,6 +26,7 @@ from spendlens.llm import words as W
 # What a task remembers, about 40 MB; with more, it starts anew at its next block.
 KNOWN_PIECES = 1_000_000
 KNOWN_IDS = 4_000_000
+LEARNT_AT_ONCE = 5_000  # pieces in one call of the tokenizer, which takes much memory for each
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
@@ -160,8 +161,10 @@ class Encoder:
             self.known = Pieces()
         first, count = self.known.find(hashes)
         new = np.flatnonzero(count < 0)
+        for i in range(0, len(new), LEARNT_AT_ONCE):
+            some = new[i : i + LEARNT_AT_ONCE]
+            self._learn([data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[at[some]].tolist(), ends[at[some]].tolist(), strict=True)], hashes[some])
         if len(new):
-            self._learn([data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)], hashes[new])
             missing = count < 0
             first[missing], count[missing] = self.known.find(hashes[missing])
         return self.known.ids, first[inverse], count[inverse], np.searchsorted(starts, offsets)
@@ -196,6 +199,8 @@ def n_tokens(text: Column, path: str) -> Column:
         encoder = Encoder(path)  # freed with the task, as the worker goes on to others
         for texts in batches:
             yield pa.array(count_tokens(texts, encoder))
+        del encoder
+        W.release_memory()
 
     return count(text)
 

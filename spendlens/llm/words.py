@@ -8,6 +8,8 @@ rows: memory stays bounded when a batch holds very long texts.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +42,18 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers wait for their next task, perhaps through long stages of the JVM alone,
+    and would keep it all that time.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:
+        trim(0)
+
+
 def _power_table(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size-1) modulo 2**64, kept between calls for the usual size."""
     table = _powers.get(base)
@@ -136,6 +150,8 @@ def blocks(
         row = np.searchsorted(own, starts, side="right") - 1
         yield Block(first, last - first, part, own, starts, ends, row, hash_spans(part, starts, ends) if hashed else None)
         first = last
+    del data, offsets
+    release_memory()
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
