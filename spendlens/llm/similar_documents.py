@@ -196,6 +196,20 @@ def links_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> I
                     yield int(nodes[i]), int(nodes[j])
 
 
+def comparison_groups(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """`node` and `root` of the groups to compare within; any two sets that share a key meet in one of them.
+
+    Candidate groups of up to BLOCK_NODES stay as they are.  Larger ones mostly hang
+    together by chains, so there the sets that share a key meet under the smallest node
+    with that key; near copies share most keys, so each set is in few such groups.
+    """
+    large = groups.join(groups.groupBy("root").agg(F.count(F.lit(1)).alias("nodes")).where(F.col("nodes") > BLOCK_NODES), "root").select("node")
+    large = stored(large, "similar_documents")
+    keys = keyed.select("node", "keys").join(large, "node", "left_semi").dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
+    least = keys.groupBy("key").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root != last")
+    return groups.select("node", "root").join(large, "node", "left_anti").unionByName(keys.join(least, "key").select("node", "root").distinct())
+
+
 def similar_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the nodes of each candidate group.
 
@@ -243,7 +257,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     groups = stored(components(shared.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))), "similar_documents")
     wanted = groups.join(keyed.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = _sets_of(docs, wanted, text_col, size).join(groups.select("node"), "node", "left_semi").dropDuplicates(["node"])
-    linked = components(similar_pairs(sets, groups, percent))
+    linked = components(similar_pairs(sets, stored(comparison_groups(keyed, groups), "similar_documents"), percent))
     rooted = keyed.join(linked, "node", "left").select("doc_id", "n", F.coalesce("root", "node").alias("root"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(least, "root", "left").select(
