@@ -31,7 +31,7 @@ from .operators import star as S
 from .operators.iforest import NODE_SCHEMA
 from .plans import etl as ETL
 from .plans.deliveries import load_deliveries
-from .plans.detection import run_detection, score_frame
+from .plans.detection import fit_frame, run_detection, score_frame
 from .plans.load import build_load
 from .session import apply_scale_conf, new_work_dir
 from .sources import award_csv, flag_store, store
@@ -123,7 +123,13 @@ def category_zscores(spark: SparkSession, d: str) -> DataFrame:
 
 
 def vendor_frequency(spark: SparkSession, d: str) -> DataFrame:
-    return E.vendor_frequency(_clean(spark, d), T.loaded_vendors(spark, d))
+    """Stores the vendor table with every vendor's number of awards, and returns names and numbers from it."""
+    clean, loaded = _clean(spark, d), T.loaded_vendors(spark, d)
+    vendors = _vendor_table(spark, loaded, S.build_vendors(clean, loaded))
+    counted = vendors.drop("vendor_frequency").join(E.vendor_frequency(clean, loaded), "recipient_name")
+    stored = store.write_table(counted, os.path.join(new_work_dir(spark, "vendor_frequency"), "vendors"), store.VENDORS_SCHEMA)
+    # A name that is stored under two ids is one vendor here.
+    return stored.select("recipient_name", "vendor_frequency").distinct()
 
 
 def category_profile(spark: SparkSession, d: str) -> DataFrame:
@@ -132,8 +138,18 @@ def category_profile(spark: SparkSession, d: str) -> DataFrame:
 
 # Star schema and load --------------------------------------------------------
 
+def _vendor_table(spark, loaded, new) -> DataFrame:
+    """The vendors stored by earlier loads with the new ones appended, as read back."""
+    path = os.path.join(new_work_dir(spark, "vendors"), "vendors")
+    store.write_table(loaded, path, store.VENDORS_SCHEMA)
+    return store.write_table(new.withColumn("created_at", F.current_timestamp()), path, store.VENDORS_SCHEMA, mode="append")
+
+
 def build_vendors(spark: SparkSession, d: str) -> DataFrame:
-    return S.build_vendors(_clean(spark, d), T.loaded_vendors(spark, d))
+    """Appends the vendors that aren't stored yet to the vendor table, and returns them from it."""
+    loaded = T.loaded_vendors(spark, d)
+    table = _vendor_table(spark, loaded, S.build_vendors(_clean(spark, d), loaded))
+    return table.join(loaded.select("vendor_id"), "vendor_id", "left_anti").select(*S.VENDOR_COLUMNS)
 
 
 def build_contracts(spark: SparkSession, d: str) -> DataFrame:
@@ -215,7 +231,7 @@ def zscore_flags(spark: SparkSession, d: str) -> DataFrame:
 
 def iforest_fit(spark: SparkSession, d: str) -> DataFrame:
     """The fitted trees as a node table (tree, node, split feature, threshold, children, leaf path)."""
-    _, forest = score_frame(_frame(spark, d))
+    forest = fit_frame(_frame(spark, d)).forest
     feats = F.element_at(F.array(*[F.lit(f) for f in FT.FEATURES]), F.col("feature") + 1)
     rows = []
     for t, root in enumerate(forest.roots):
