@@ -20,7 +20,7 @@ from spendlens.llm import words as W
 from spendlens.session import new_work_dir
 
 WINDOW_WORDS = 10
-BLOCK_WINDOWS = 2_000_000  # windows sent to the executors at once, a few hundred MB at most
+BLOCK_WINDOWS = 150_000  # windows sent to the executors at once; each takes about 1 KB in every worker
 _BITS = 22
 
 FOUND = (
