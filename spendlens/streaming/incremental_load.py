@@ -73,7 +73,7 @@ def load_batch(batch: DataFrame, batch_id: int, paths: LoadPaths) -> None:
     clean.unpersist()
 
 
-def _start(stream: DataFrame, load: Callable[[DataFrame, int], None], paths: LoadPaths, available_now: bool):
+def start_stream(stream: DataFrame, load: Callable[[DataFrame, int], None], paths: LoadPaths, available_now: bool):
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -91,14 +91,14 @@ def start_incremental_load(
     paths = LoadPaths(root)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
-        return _start(reader.schema(RAW_FEED_SCHEMA).parquet(source_dir), lambda batch, i: load_batch(batch, i, paths), paths, available_now)
+        return start_stream(reader.schema(RAW_FEED_SCHEMA).parquet(source_dir), lambda batch, i: load_batch(batch, i, paths), paths, available_now)
 
     def load_csv(files: DataFrame, batch_id: int) -> None:
         names = [r["path"] for r in files.select("path").collect()]  # at most files_per_batch
         load_batch(read_awards_csv(files.sparkSession, names).rows, batch_id, paths)
 
     # The stream only carries paths; the CSV reader reads the files in parallel.
-    return _start(reader.format("binaryFile").schema(FILE_SCHEMA).load(source_dir).select("path"), load_csv, paths, available_now)
+    return start_stream(reader.format("binaryFile").schema(FILE_SCHEMA).load(source_dir).select("path"), load_csv, paths, available_now)
 
 
 def loaded_awards(spark: SparkSession, root: str) -> DataFrame | None:
