@@ -33,7 +33,7 @@ from .plans import etl as ETL
 from .plans.deliveries import load_deliveries
 from .plans.detection import fit_frame, run_detection, score_frame
 from .plans.load import build_load
-from .session import apply_scale_conf, new_work_dir
+from .session import apply_scale_conf, materialize, new_work_dir
 from .sources import award_csv, flag_store, store
 from .sources import tables as T
 
@@ -119,7 +119,14 @@ def price_outliers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def category_zscores(spark: SparkSession, d: str) -> DataFrame:
-    return E.category_zscores(_clean(spark, d))
+    """Stores the record table with each award's category mean, deviation and z-score, and returns them from it."""
+    clean, loaded = _clean(spark, d), T.loaded_vendors(spark, d)
+    scores = E.category_zscores(clean).select(KEY, "category_mean", "category_std", "zscore_within_category")
+    records = S.build_records(clean, loaded).join(scores, KEY)
+    folder = new_work_dir(spark, "category_zscores")
+    stored = store.write_table(records, os.path.join(folder, "records"), store.RECORDS_SCHEMA)
+    return stored.join(clean.select(KEY, "naics_code"), KEY).select(
+        KEY, "naics_code", "total_dollars_obligated", "category_mean", "category_std", "zscore_within_category")
 
 
 def vendor_frequency(spark: SparkSession, d: str) -> DataFrame:
@@ -196,14 +203,29 @@ def load_summary(spark: SparkSession, d: str) -> DataFrame:
     return Q.load_summary(raw, clean, loaded, S.build_vendors(clean, loaded), E.with_category_zscores(clean))
 
 
+def _with_injected(spark, d, job, inject):
+    """Stores the real records and vendors, appends what `inject` makes of them, and returns the injected rows.
+
+    `inject` takes the clean awards and the stored vendors of earlier loads.
+    """
+    clean, loaded = materialize(_clean(spark, d)), T.loaded_vendors(spark, d)
+    new = S.build_vendors(clean, loaded)
+    rows = materialize(inject(clean, loaded))
+    return ETL.append_injected(rows, S.build_records(clean, loaded, new), _vendor_table(spark, loaded, new), new_work_dir(spark, job))
+
+
 def inject_value_outliers(spark: SparkSession, d: str) -> DataFrame:
-    return I.inject_value_outliers(_clean(spark, d))
+    """Appends labelled high-value records to the record table, and returns them from it."""
+    stored = _with_injected(spark, d, "value_outliers", lambda clean, loaded: I.value_outliers(clean))
+    return stored.select("naics_code", "recipient_name", KEY, "total_dollars_obligated", "is_synthetic_anomaly", "synthetic_anomaly_type")
 
 
 def inject_vendor_duplicates(spark: SparkSession, d: str) -> DataFrame:
-    clean = _clean(spark, d)
-    loaded = T.loaded_vendors(spark, d)
-    return I.inject_vendor_duplicates(clean, E.vendor_frequency(clean, loaded), loaded)
+    """Appends labelled vendors with changed punctuation, and a copied record for each, to the stored tables."""
+    stored = _with_injected(spark, d, "vendor_duplicates",
+                            lambda clean, loaded: I.vendor_duplicates(clean, E.vendor_frequency(clean, loaded), loaded))
+    return stored.select("original_name", "synthetic_name", F.col(KEY).alias("copied_award_key"), "total_dollars_obligated",
+                         "is_synthetic_anomaly", "synthetic_anomaly_type")
 
 
 def inject_sample_profile(spark: SparkSession, d: str, n: int = 50_000) -> DataFrame:

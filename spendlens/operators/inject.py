@@ -82,13 +82,6 @@ def value_outliers(
     )
 
 
-def inject_value_outliers(clean: DataFrame, seed: int = 42) -> DataFrame:
-    """The full load's preset: 5 categories with at least 100 awards, 10 draws each."""
-    return value_outliers(clean, top=5, per_category=10, min_records=100, seed=seed).select(
-        "naics_code", "recipient_name", KEY, "total_dollars_obligated", "is_synthetic_anomaly", "synthetic_anomaly_type"
-    )
-
-
 def _top_vendors(counts: DataFrame, count_col: str, top: int) -> DataFrame:
     return counts.orderBy(F.desc(count_col), F.asc("recipient_name")).limit(top)
 
@@ -142,17 +135,6 @@ def vendor_duplicates(clean: DataFrame, frequency: DataFrame, loaded_vendors: Da
     return vendor_variants(clean, chosen, [_replace_rule(a, b) for a, b in DUPLICATE_RULES])
 
 
-def inject_vendor_duplicates(clean: DataFrame, frequency: DataFrame, loaded_vendors: DataFrame) -> DataFrame:
-    return vendor_duplicates(clean, frequency, loaded_vendors).select(
-        "original_name",
-        "synthetic_name",
-        F.col(KEY).alias("copied_award_key"),
-        "total_dollars_obligated",
-        "is_synthetic_anomaly",
-        "synthetic_anomaly_type",
-    )
-
-
 def sample_profile(clean: DataFrame, seed: int = 42):
     """The sample load's preset: (value outliers, vendor variants).
 

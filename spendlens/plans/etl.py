@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ids import hashed_id, row_position_id
 from ..functions.text import cut
 from ..operators import enrich as E
 from ..operators import quality as Q
@@ -80,3 +81,29 @@ def run_etl(raw: DataFrame, loaded_vendors: DataFrame, folder: str, preset: str
         Q.load_summary(raw, load.clean, loaded_vendors, load.new_vendors, zscored, synthetic),
         os.path.join(folder, "load_summary"))
     return StoredLoad(load, tables, counts, summary)
+
+
+def append_injected(rows: DataFrame, records: DataFrame, vendors: DataFrame, folder: str) -> DataFrame:
+    """Store `records` and `vendors` under `folder`, then append the injected `rows` to both.
+
+    A row with a `synthetic_name` brings a vendor of that name; any other belongs to the
+    vendor it names.  Returns `rows` with label and amount as read back from the record table.
+    """
+    paths = store.star_paths(folder)
+    store.write_table(vendors, paths["vendors"], store.VENDORS_SCHEMA)
+    store.write_table(records, paths["records"], store.RECORDS_SCHEMA)
+    if "synthetic_name" in rows.columns:
+        owned = rows.withColumn("vendor_id", hashed_id(F.lit("vendor"), F.col("synthetic_name")))
+        added = owned.select(
+            "vendor_id", F.col("synthetic_name").alias("recipient_name"), F.col("original_name").alias("recipient_name_raw"),
+            "state", F.lit("United States").alias("country"), F.lit(True).alias("is_synthetic"), F.current_timestamp().alias("created_at"))
+        store.write_table(added, paths["vendors"], store.VENDORS_SCHEMA, mode="append")
+    else:
+        # The record copied from tells the vendor, whatever its stored name looks like.
+        owned = rows.join(records.select(KEY, "vendor_id"), KEY)
+    numbered = owned.withColumn("record_id", hashed_id(F.lit("synthetic"), F.col("record_key")))
+    facts = numbered.withColumn(KEY, F.col("record_key")).withColumn(
+        "contract_id", row_position_id("source_file", "source_line")).withColumn("dataset_source", F.lit("synthetic"))
+    table = store.write_table(facts, paths["records"], store.RECORDS_SCHEMA, mode="append")
+    stored = ["total_dollars_obligated", "is_synthetic_anomaly", "synthetic_anomaly_type"]
+    return numbered.drop(*stored).join(table.where("is_synthetic_anomaly").select("record_id", *stored), "record_id")
