@@ -22,19 +22,22 @@ from .operators import eda as EDA
 from .operators import enrich as E
 from .operators import explain as X
 from .operators import features as FT
+from .operators import history as H
 from .operators import inject as I
 from .operators import model_runs as MR
+from .operators import purchases as P
 from .operators import quality as Q
 from .operators import reports as R
 from .operators import review as RV
 from .operators import star as S
 from .operators.iforest import NODE_SCHEMA
 from .plans import etl as ETL
-from .plans.deliveries import load_deliveries
+from .plans import delivery_scores as DS
+from .plans.deliveries import delivered_awards, load_deliveries
 from .plans.detection import fit_frame, run_detection, score_frame
 from .plans.load import build_load
 from .session import apply_scale_conf, materialize, new_work_dir
-from .sources import award_csv, flag_store, store
+from .sources import award_csv, delivered_text, flag_store, store
 from .sources import tables as T
 
 KEY = C.KEY
@@ -112,6 +115,17 @@ def cleaning_rejects(spark: SparkSession, d: str) -> DataFrame:
     return C.read_rejects(spark, path).select(KEY, "source_file", "source_line", "reason")
 
 
+def award_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every delivered version of each award, with its change of amount and the file that replaced it."""
+    return H.award_history(_feed(spark, d))
+
+
+def delivery_columns(spark: SparkSession, d: str) -> DataFrame:
+    """How full each column of the delivered files is."""
+    apply_scale_conf(spark)
+    return delivered_text.column_fill(T.read_table(spark, d, "award_files"))
+
+
 # Enrichment ----------------------------------------------------------------
 
 def price_outliers(spark: SparkSession, d: str) -> DataFrame:
@@ -129,6 +143,11 @@ def category_zscores(spark: SparkSession, d: str) -> DataFrame:
         KEY, "naics_code", "total_dollars_obligated", "category_mean", "category_std", "zscore_within_category")
 
 
+def split_purchases(spark: SparkSession, d: str) -> DataFrame:
+    """Small awards that add up to the limit for simplified acquisition within a week."""
+    return P.split_purchases(_clean(spark, d))
+
+
 def vendor_frequency(spark: SparkSession, d: str) -> DataFrame:
     """Stores the vendor table with every vendor's number of awards, and returns names and numbers from it."""
     clean, loaded = _clean(spark, d), T.loaded_vendors(spark, d)
@@ -255,15 +274,7 @@ def iforest_fit(spark: SparkSession, d: str) -> DataFrame:
     """The fitted trees as a node table (tree, node, split feature, threshold, children, leaf path)."""
     forest = fit_frame(_frame(spark, d)).forest
     feats = F.element_at(F.array(*[F.lit(f) for f in FT.FEATURES]), F.col("feature") + 1)
-    rows = []
-    for t, root in enumerate(forest.roots):
-        end = forest.roots[t + 1] if t + 1 < len(forest.roots) else len(forest.feature)
-        for i in range(root, end):
-            rows.append((t, int(i - root), int(forest.feature[i]), float(forest.threshold[i]),
-                         int(forest.left[i] - root) if forest.left[i] >= 0 else -1,
-                         int(forest.right[i] - root) if forest.right[i] >= 0 else -1,
-                         float(forest.leaf_path[i]), 0))
-    nodes = spark.createDataFrame(rows, NODE_SCHEMA).drop("size")
+    nodes = spark.createDataFrame(forest.nodes(), NODE_SCHEMA).drop("size")
     return nodes.withColumn("feature_name", F.when(F.col("feature") >= 0, feats))
 
 
@@ -335,6 +346,13 @@ def detection_run_tuned(spark: SparkSession, d: str) -> DataFrame:
     return _store_run(spark, d, det).withColumn("contamination", F.lit(det.contamination))
 
 
+def score_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    """Scores the delivered files' awards with a forest and statistics learnt from the award feed, as stored."""
+    folder = new_work_dir(spark, "base_model")
+    DS.store_base_model(_feed(spark, d), T.loaded_vendors(spark, d), folder)
+    return DS.score_awards(delivered_awards(T.read_table(spark, d, "award_files")), folder)
+
+
 def detector_recall_by_type(spark: SparkSession, d: str) -> DataFrame:
     return D.detector_recall_by_type(_detection(spark, d).frame)
 
@@ -438,6 +456,13 @@ def similar_vendors(spark: SparkSession, d: str) -> DataFrame:
     return CO.similar_vendors(T.read_table(spark, d, "vendor_registrations"))
 
 
+def company_awards(spark: SparkSession, d: str) -> DataFrame:
+    """What each company wins under all its names, those of the award feed, the delivered files and the registrations."""
+    columns = ["recipient_name", "total_dollars_obligated"]
+    awards = _clean(spark, d).select(*columns).unionByName(delivered_awards(T.read_table(spark, d, "award_files")).select(*columns))
+    return CO.company_awards(T.read_table(spark, d, "vendor_registrations"), awards, new_work_dir(spark, "companies"))
+
+
 # Exploratory statistics ------------------------------------------------------
 
 def amount_profile(spark: SparkSession, d: str) -> DataFrame:

@@ -185,7 +185,7 @@ CLEAN_COLUMNS = [
 ]
 
 
-def _surviving(raw: DataFrame, minimum) -> DataFrame:
+def surviving_rows(raw: DataFrame, minimum) -> DataFrame:
     """Rows that pass every row-level test, typed, before deduplication."""
     typed = derive_award_calendar(
         normalize_text(coerce_amounts(drop_incomplete(raw.where(F.col(KEY).isNotNull()))))
@@ -195,7 +195,7 @@ def _surviving(raw: DataFrame, minimum) -> DataFrame:
 
 def clean_awards(raw: DataFrame, minimum: str | float = MIN_CONTRACT_VALUE) -> DataFrame:
     """One clean, typed row per award key: the first row in delivery order that survives."""
-    return first_in_delivery_order(_surviving(raw, minimum)).where(F.col("_pos") == 1).drop("_pos")
+    return first_in_delivery_order(surviving_rows(raw, minimum)).where(F.col("_pos") == 1).drop("_pos")
 
 
 def cleaning_rejects(raw: DataFrame, minimum: str | float = MIN_CONTRACT_VALUE) -> DataFrame:
@@ -213,7 +213,7 @@ def cleaning_rejects(raw: DataFrame, minimum: str | float = MIN_CONTRACT_VALUE)
     # Duplicates without a per-key window: copies are counted per delivered
     # position and the first position of each key is found with a map-side
     # combined aggregate, so a key repeated in a third of the feed is not one task.
-    surviving = _surviving(raw, minimum).select(KEY, "source_file", "source_line")
+    surviving = surviving_rows(raw, minimum).select(KEY, "source_file", "source_line")
     copies = surviving.groupBy(KEY, "source_file", "source_line").agg(F.count(F.lit(1)).alias("_copies"))
     firsts = copies.groupBy(KEY).agg(F.min(F.struct("source_file", "source_line")).alias("_first"))
     is_first = (F.col("_first.source_file") == F.col("source_file")) & (F.col("_first.source_line") == F.col("source_line"))

@@ -41,25 +41,31 @@ def category_stats(clean: DataFrame) -> DataFrame:
     )
 
 
-def with_category_zscores(clean: DataFrame) -> DataFrame:
-    """Adds category_mean, category_std (2 dp) and zscore_within_category (4 dp, half-up).
+def against_categories(awards: DataFrame, stats: DataFrame, how: str = "inner", z_type: str = "decimal(10,4)") -> DataFrame:
+    """Adds category_mean, category_std (2 dp) and zscore_within_category (4 dp, half-up) by statistics from `category_stats`.
 
-    z uses the unrounded mean and stddev and is 0 when the stddev is 0 or NULL.
+    z uses the unrounded mean and stddev and is 0 when the stddev is 0 or NULL.  With a
+    left join, awards of a category without statistics stay and have no z.
     """
-    stats = category_stats(clean).withColumnRenamed("naics_code", "_code")
-    joined = clean.join(stats, clean["naics_code"].eqNullSafe(stats["_code"]), "inner").drop("_code")
+    stats = stats.withColumnRenamed("naics_code", "_code")
+    joined = awards.join(stats, awards["naics_code"].eqNullSafe(stats["_code"]), how).drop("_code")
     amount = F.col("total_dollars_obligated").cast("double")
-    z = F.when(F.col("_std").isNull() | (F.col("_std") == 0), F.lit(0.0)).otherwise(
+    z = F.when(F.col("_mean").isNull(), F.lit(None)).when(F.col("_std").isNull() | (F.col("_std") == 0), F.lit(0.0)).otherwise(
         (amount - F.col("_mean")) / F.col("_std")
     )
     return (
         joined.withColumn("category_mean", F.col("_mean2"))
         .withColumn("category_std", F.round("_std", 2).cast("decimal(18,2)"))
-        .withColumn("zscore_within_category", F.round(z, 4).cast("decimal(10,4)"))
+        .withColumn("zscore_within_category", F.round(z, 4).cast(z_type))
         .drop("_mean", "_mean2", "_std")
     )
 
 
+def with_category_zscores(clean: DataFrame) -> DataFrame:
+    """Every award against the statistics of its own category."""
+    return against_categories(clean, category_stats(clean))
+
+
 def category_zscores(clean: DataFrame) -> DataFrame:
     return with_category_zscores(clean).select(
         KEY, "naics_code", "total_dollars_obligated", "category_mean", "category_std", "zscore_within_category"
