@@ -1,17 +1,17 @@
 """Document quality by co-training two views: what a text says, and what is known about it.
 
-Each view has its own classifier.  Over some rounds each labels unlabelled
-documents, and those it is sure of become training rows of the other.  The views
-are then calibrated on labelled rows that neither saw and combined into one
-score for every document.
-
-Training uses a bounded sample (`labelled` and `unlabelled` rows at most, chosen
-by a hash of doc_id), so its cost doesn't grow with the corpus.  Scoring reads all
-documents.
+Each view has its own classifier.  In every round each labels all documents without
+a label, and those it is sure of teach the other: executors add up what they say about
+its weights, so only sums of a fixed size leave them.  The views are then calibrated on
+labelled rows that neither saw and combined into one score for every document.
+
+At most `labelled` rows with known quality, chosen by a hash of doc_id, are brought
+together for the first fit and the calibration.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from spendlens.llm import words as W
+from spendlens.llm.components import stored
 
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 12_000
 ROUNDS = 4
 SURE = 0.97
+RIDGE = 1.0
+LONGEST_STEP = 2.0
+_ROWS_AT_ONCE = 4096
 
 _WORD_BUCKETS = 256
 # Classes of bytes: control, space, line feed, digit, upper, lower, non-ASCII, and some marks of their own.
@@ -74,16 +77,29 @@ def probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(features: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
+def loss_sums(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of rows, then slope and upper half of the curvature of their log loss at `weights`; these add up over rows."""
     x = np.column_stack([features, np.ones(len(features))]).astype(np.float64)
-    weights = np.zeros(x.shape[1])
-    penalty = np.full(len(weights), ridge)
+    p = probability(x @ weights)
+    curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x
+    return np.concatenate([[len(x)], x.T @ (p - labels), curvature[np.triu_indices(len(weights))]])
+
+
+def newton_step(sums: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
+    """What to take from `weights` to lower the loss; the last weight is the constant, which the ridge spares."""
+    d = len(weights)
+    penalty = np.full(d, ridge)
     penalty[-1] = 1e-6
+    curvature = np.zeros((d, d))
+    curvature[np.triu_indices(d)] = sums[d + 1 :]
+    return np.linalg.solve(curvature + np.triu(curvature, 1).T + np.diag(penalty), sums[1 : d + 1] + penalty * weights)
+
+
+def fit(features: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
+    """Logistic regression by Newton steps."""
+    weights = np.zeros(features.shape[1] + 1)
     for _ in range(12):
-        p = probability(x @ weights)
-        gradient = x.T @ (p - labels) + penalty * weights
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty), gradient)
+        step = newton_step(loss_sums(features, labels, weights), weights, ridge)
         weights -= step
         if np.abs(step).max() < 1e-5:
             break
@@ -106,29 +122,54 @@ class Model:
         return np.column_stack([probability(margins), probability(margin(margins, self.combined))])
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray], rounds: int = ROUNDS) -> Model:
-    """Both views' classifiers after exchanging labels they are sure of; every fifth labelled row calibrates them."""
+def co_train(views: list[np.ndarray], labels: np.ndarray, teach: Callable[[list[np.ndarray], float], list[np.ndarray]], rounds: int = ROUNDS) -> Model:
+    """Both views' classifiers after exchanging labels they are sure of; every fifth labelled row calibrates them.
+
+    `teach` takes both views' weights and the least probability of a sure label, and
+    returns for each view the loss sums of all documents that the other is sure of.
+    """
     held = np.arange(len(labels)) % 5 == 4
-    training = [[v[~held]] for v in views]
-    targets = [[labels[~held]], [labels[~held]]]
-    free = np.ones(len(pools[0]), bool)
-    weights: list[np.ndarray] = []
-    for round_ in range(rounds + 1):
-        weights = [fit(np.concatenate(training[i]), np.concatenate(targets[i]), 1.0) for i in (0, 1)]
-        if round_ == rounds:
-            break
-        for i in (0, 1):
-            p = probability(margin(pools[i], weights[i]))
-            sure = np.flatnonzero(free & (np.maximum(p, 1 - p) >= SURE))
-            sure = sure[np.argsort(-np.maximum(p, 1 - p)[sure], kind="stable")][: max(1, len(free) // (2 * rounds))]
-            training[1 - i].append(pools[1 - i][sure])
-            targets[1 - i].append((p[sure] > 0.5).astype(float))
-            free[sure] = False
+    seen, n = labels[~held], int((~held).sum())
+    weights = [fit(v[~held], seen, RIDGE) for v in views]
+    # A sure label must be far likelier than the commoner label is anyway.
+    sure = max(SURE, 1 - min(seen.mean(), 1 - seen.mean()) / 4)
+    for _ in range(rounds):
+        for i, taught in enumerate(teach(weights, sure)):
+            # However many documents teach, they weigh no more than the labelled rows.
+            sums = loss_sums(views[i][~held], seen, weights[i]) + taught * (n / max(n, taught[0]))
+            step = newton_step(sums, weights[i], RIDGE)
+            weights[i] = weights[i] - step * min(1, LONGEST_STEP / max(1e-9, np.abs(step).max()))
     margins = np.column_stack([margin(v[held], w) for v, w in zip(views, weights, strict=True)])
     combined = fit(margins, labels[held], 0.1) if held.any() else np.array([1.0, 0.0, 0.0])
     return Model(*weights, combined)
 
 
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
+
+
+def taught_by_documents(pool: DataFrame, weights: list[np.ndarray], sure: float) -> list[np.ndarray]:
+    """For each view the loss sums over all rows of `pool` (features of both views) that the other view is sure of."""
+    sizes = [1 + len(w) + len(w) * (len(w) + 1) // 2 for w in weights]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(sizes))
+        for batch in batches:
+            for i in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.slice(i, _ROWS_AT_ONCE)
+                views = [_matrix(part.column(0), np.float32), metadata_features(_matrix(part.column(1), np.int64))]
+                found = [probability(margin(v, w)) for v, w in zip(views, weights, strict=True)][::-1]
+                known = [np.maximum(p, 1 - p) >= sure for p in found]
+                total += np.concatenate([loss_sums(v[k], p[k] > 0.5, w) for v, k, p, w in zip(views, known, found, weights, strict=True)])
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], ["place", "value"])
+
+    sums = pool.mapInArrow(partial, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(sum(sizes))
+    total[sums["place"].to_numpy(np.int64)] = sums["value"].to_numpy(float)
+    return np.split(total, sizes[:1])
+
+
 @F.arrow_udf(ArrayType(FloatType()))
 def _content(texts: pa.Array) -> pa.Array:
     features = content_features(texts)
@@ -136,41 +177,39 @@ def _content(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(features.ravel()))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> DataFrame:
-    """doc_id and quality (null if unknown) of at most so many rows of each kind, by a hash of doc_id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, labelled: int) -> DataFrame:
+    """doc_id and quality of at most so many documents with known quality, by a hash of doc_id."""
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    return ids.where("quality is not null").orderBy(order).limit(labelled).unionByName(ids.where("quality is null").orderBy(order).limit(unlabelled))
+    return known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(labelled)
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, unlabelled: int = UNLABELLED_ROWS) -> Model | None:
+def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS) -> Model | None:
     """A model of the labels' quality, or None if the labels don't hold both kinds."""
-    sample = F.broadcast(training_sample(docs, labels, labelled, unlabelled))
-    rows = docs.join(sample, "doc_id").select("doc_id", "quality", _content(F.col("text")).alias("c"), metadata_buckets().alias("m")).toArrow().combine_chunks()
+    sample = F.broadcast(stored(labelled_sample(docs, labels, labelled), "co_training"))
+    features = [_content(F.col("text")).alias("c"), metadata_buckets().alias("m")]
+    rows = docs.join(sample, "doc_id").select("doc_id", "quality", *features).toArrow().combine_chunks()
     if not rows.num_rows:
         return None
-    rows = rows.sort_by("doc_id")
-    flat = lambda name, kind: rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(rows.num_rows, -1)
-    views = [flat("c", np.float32), metadata_features(flat("m", np.int64))]
+    rows = rows.sort_by("doc_id").combine_chunks()
     quality = rows["quality"].to_numpy().astype(float)
-    known = ~np.isnan(quality)
-    if len(np.unique(quality[known])) < 2:
+    if len(np.unique(quality)) < 2:
         return None
-    return co_train([v[known] for v in views], quality[known], [v[~known] for v in views])
+    views = [_matrix(rows["c"].combine_chunks(), np.float32), metadata_features(_matrix(rows["m"].combine_chunks(), np.int64))]
+    pool = stored(docs.join(sample, "doc_id", "left_anti").select(*features), "co_training")
+    return co_train(views, quality, lambda weights, sure: taught_by_documents(pool, weights, sure))
 
 
 SCORES = ("content_score", "metadata_score", "quality_score")
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, unlabelled: int = UNLABELLED_ROWS) -> DataFrame:
+def with_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS) -> DataFrame:
     """`docs` with the scores of both views and of the two together, from 0 to 1, and `good` (0.5 or more).
 
     Needs doc_id, text, source, lang and n_chars, any of them null; a null text
     counts as empty.  Every row is kept; existing columns of these names are
     replaced.  Without labels of both kinds every score is null and good is true.
     """
-    model = train(docs, labels, labelled, unlabelled)
+    model = train(docs, labels, labelled)
     if model is None:
         return docs.withColumns({**{s: F.lit(None).cast("double") for s in SCORES}, "good": F.lit(True)})
     sent = docs.sparkSession.sparkContext.broadcast(model)

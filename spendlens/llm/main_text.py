@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import cache
 from html import unescape
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.boosting import BoostedTrees, fit_trees
 
-TRAINING_PAGES = 900
+TRAINING_PAGES = 1200
 
 # Groups of block elements that the features tell apart.
 GROUPS = (
@@ -44,7 +45,7 @@ NOTICE_NAMES = ("ad", "ads", "advert", "banner", "sponsor", "sponsored", "promo"
 COMMENT_NAMES = ("comment", "comments", "commentlist", "reply", "replies", "respond", "disqus", "discussion", "reviews")
 _NAMES = {name: i for i, names in enumerate((GOOD_NAMES, BAD_NAMES, NOTICE_NAMES, COMMENT_NAMES)) for name in names}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.DOTALL)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*+)>|<[!?/][^>]*>|[^<]+|<", re.DOTALL)
 _ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 N_FEATURES = len(GROUPS) + 22
@@ -75,12 +76,18 @@ class Page:
 
     def _read(self, html: str) -> None:
         open_: list[tuple[str, int]] = [("", 0)]
+        opened: Counter[str] = Counter()
+        unclosed = set()  # hidden elements whose end was looked for in vain
         links, at = 0, 0
-        while (m := _TOKEN.match(html, at)) is not None:
-            at, tag = m.end(), m[2]
+        # Behind the last ">" no tag can end: the rest is text, up to an open comment.
+        last = html.rfind(">")
+        while at < len(html):
+            m = _TOKEN.match(html, at) if at <= last else None
+            tag = m[2] if m else None
+            text = m[0] if m else html[at:].partition("<!--")[0]
+            at = m.end() if m else len(html)
             if tag is None:
-                text = m[0]
-                if text[0] != "<" or text == "<":
+                if text and (not m or text[0] != "<" or text == "<"):
                     text = unescape(text)
                     element = open_[-1][1]
                     size = len(text.strip())
@@ -94,21 +101,25 @@ class Page:
                 links = 0 if m[1] else 1
             elif tag in _HIDDEN:
                 if not m[1] and not m[3].endswith("/"):
-                    end = re.compile(f"</{tag}\\s*>", re.IGNORECASE).search(html, at)
+                    end = None if tag in unclosed else re.compile(f"</{tag}\\s*>", re.IGNORECASE).search(html, at)
+                    if not end:
+                        unclosed.add(tag)
                     at = end.end() if end else (at if tag in ("head", "noscript") else len(html))
             elif tag == "br" or tag == "hr":
                 self.runs.append((open_[-1][1], ""))
             elif tag in _GROUP and tag != "body":
                 self.runs.append((open_[-1][1], ""))
                 if m[1]:
-                    for i in range(len(open_) - 1, 0, -1):
-                        if open_[i][0] == tag:
-                            del open_[i:]
+                    while opened[tag]:
+                        ended = open_.pop()[0]
+                        opened[ended] -= 1
+                        if ended == tag:
                             break
                 else:
                     if open_[-1][0] == "p" or open_[-1][0] in _ENDS_ITSELF.get(tag, ()):
-                        open_.pop()
+                        opened[open_.pop()[0]] -= 1
                     open_.append((tag, self._open(tag, m[3], open_[-1][1])))
+                    opened[tag] += 1
 
     def features(self) -> np.ndarray:
         """One row an element: its kind, names, place, and the text below it."""
@@ -176,7 +187,8 @@ def layouts(pages: int, seed: int = 7) -> list[str]:
         return " ".join(letter * r.randint(1, 9) + (r.choice((".", ",")) if r.random() < 0.15 else "") for _ in range(n)) + "."
 
     def named(names: tuple[str, ...], tags: tuple[str, ...], inner: str) -> str:
-        tag = r.choice(tags)
+        # A paragraph would end where another begins.
+        tag = r.choice([t for t in tags if t != "p" or "<p>" not in inner])
         name = r.choice(names)
         style = r.choice(("", f' class="{name}"', f' id="{name}"', f' class="{name}-{r.choice(("box", "area", "wrap", "list"))}"', f' class="x1 {name}"'))
         if tag in ("div", "section", "ul", "ol", "p") and not style:
@@ -204,7 +216,7 @@ def layouts(pages: int, seed: int = 7) -> list[str]:
         return named(COMMENT_NAMES, ("div", "section", "ol"), f"<h{r.choice('234')}>{words('x', 1, 3)}</h3>" * r.randint(0, 1) + "".join(each) + r.choice(("", form())))
 
     def article() -> str:
-        parts = [f"<p>{words('m', 1, r.choice((10, 50, 200)))}" + r.choice(("</p>", "</p>", "<br>")) for _ in range(r.choice((1, 2, 3, r.randint(1, 12))))]
+        parts = [f"<p>{words('m', 1, r.choice((10, 50, 200)))}" + r.choice(("</p>", "</p>", "<br>")) for _ in range(r.choice((1, 2, 3, r.randint(1, 12), r.randint(4, 20))))]
         for extra in (
             f"<ul>{''.join(f'<li>{words(chr(109), 1, 20)}</li>' for _ in range(r.randint(2, 6)))}</ul>", f"<h2>{words('m', 1, 6)}</h2>",
             f"<blockquote>{prose('m', 1, 2)}</blockquote>", f"<table><tr><td>{words('m', 1, 4)}</td><td>{words('m', 1, 4)}</td></tr></table>",
@@ -219,8 +231,14 @@ def layouts(pages: int, seed: int = 7) -> list[str]:
         inner = title + "".join(parts)
         if r.random() < 0.25:
             inner = f"<div>{inner}</div>"
-        if r.random() < 0.1:
+        plain = r.random()
+        if plain < 0.25:
             return inner
+        if plain < 0.35:
+            return f"<div>{inner}</div>"
+        if plain < 0.45:
+            side = r.choice(("", f"<td>{link_list()}</td>"))
+            return f"<table><tr>{side}<td>{inner}</td></tr></table>"
         if r.random() < 0.6:
             return r.choice(("<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>")).format(inner)
         return named(GOOD_NAMES, ("div", "section", "div"), inner)
@@ -229,15 +247,16 @@ def layouts(pages: int, seed: int = 7) -> list[str]:
     for _ in range(pages):
         top = [named(("nav", "menu"), ("nav", "div", "ul"), link_list()), named(("header", "masthead"), ("header", "div"), words("x", 1, 12))]
         top += [advert(), advert(), sidebar(), f"<p>{words('x', 1, 4)}</p>", form()]
-        top = [x for x in top if r.random() < 0.5]
+        bare = r.random() < 0.2  # little or nothing around the article
+        top = [x for x in top if r.random() < (0.1 if bare else 0.5)]
         r.shuffle(top)
         middle = article()
         if r.random() < 0.3:
             middle = f"<div>{middle}{r.choice(('', comments(), sidebar()))}</div>"
         bottom = [comments(), sidebar(), advert(), form()]
-        bottom = [x for x in bottom if r.random() < 0.35]
+        bottom = [x for x in bottom if r.random() < (0.1 if bare else 0.35)]
         footer = named(("footer",), ("footer", "footer", "div"), r.choice((words("x", 2, 30), link_list() + words("x", 2, 9), f"<p>{words('x', 2, 25)}</p>")))
-        out.append("<html><head><title>x</title></head><body>" + "".join([*top, middle, *bottom, footer if r.random() < 0.9 else ""]) + "</body></html>")
+        out.append("<html><head><title>x</title></head><body>" + "".join([*top, middle, *bottom, footer if r.random() < (0.3 if bare else 0.9) else ""]) + "</body></html>")
     return out
 
 
@@ -254,7 +273,7 @@ def trained_trees(pages: int = TRAINING_PAGES) -> BoostedTrees:
             label[page.parent[i]] |= label[i]
         features.append(page.features()[1:])
         labels += label[1:]
-    return fit_trees(np.concatenate(features), np.array(labels, float))
+    return fit_trees(np.concatenate(features), np.array(labels, float), trees=80)
 
 
 def extract(pages: list[str], trees: BoostedTrees) -> list[str]:

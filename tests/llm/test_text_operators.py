@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -253,3 +254,55 @@ def test_co_training_on_held_out_rows(spark, data_root):
     right = scored.join(labels.where("doc_id % 3 = 0"), "doc_id").select(F.avg((F.col("good") == (F.col("quality") == 1)).cast("int"))).first()[0]
     assert right >= 0.93
     assert co_training.with_quality(docs.limit(3), labels.where("false")).where("good").count() == 3
+
+
+PARAGRAPH = "<p>" + "A plain sentence about harbours, ships and the weather at sea. " * 5 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body>{PARAGRAPH * 8}</body>",
+    f"<body><div>{PARAGRAPH * 5}</div></body>",
+    f"<table><tr><td><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></td><td>{PARAGRAPH * 8}</td></tr></table>",
+])
+def test_text_of_pages_without_an_article_element(page):
+    (text,) = main_text.extract([page], main_text.trained_trees())
+    assert text.count("A plain sentence") == page.count("A plain sentence") and text.endswith("at sea.")
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<noscript>", "<head>", "</ul><div>", "<!", "<p x='"])
+def test_broken_markup_is_read_in_time_in_proportion_to_its_length(part):
+    started = time.process_time()
+    main_text.Page(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 10
+
+
+def test_main_text_keeps_every_row(spark):
+    long = f"<article>{PARAGRAPH * 3000}</article>"
+    rows = [(1, None, "old"), (1, None, "old"), (2, "", None), (3, "no markup <here", "x"), (4, long, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = sorted((r["page_id"], r["text"][:15], r["n_chars"]) for r in main_text.with_main_text(pages).select("page_id", "text", "n_chars").collect())
+    assert found[:4] == [(1, "", 0), (1, "", 0), (2, "", 0), (3, "no markup <here", 15)] and found[4][2] > 900_000
+    assert main_text.with_main_text(pages.where("false")).collect() == []
+
+
+def test_quality_with_odd_rows(spark):
+    good, bad = "The harbour was calm, and the ships lay at anchor until noon. " * 4, "$$$ ### &&& ||| " * 9
+    rows = [(i, bad if i % 3 == 0 else good, "web", "en", 100, "x") for i in range(90)]
+    rows += [(90, None, None, None, None, None), (91, "", "web", "en", 0, "x"), (None, good, "web", "en", 1, "x"), (5, good, "web", "en", 100, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, good string")
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(60)] + [(1, None), (1, 1), (999, 0)], "doc_id long, quality int")
+    scored = co_training.with_quality(docs, labels)
+    found = {r["doc_id"]: r["good"] for r in scored.collect()}
+    assert scored.count() == len(rows) and all(found[i] == (i % 3 != 0) for i in range(60, 90))
+    assert scored.where("quality_score between 0 and 1").count() == len(rows)
+    assert co_training.with_quality(docs.where("false"), labels).collect() == []
+
+
+def test_sums_of_documents_equal_sums_over_rows_at_once():
+    r = np.random.default_rng(3)
+    x, y, w = r.normal(size=(50, 4)), r.random(50) > 0.5, r.normal(size=5)
+    parts = co_training.loss_sums(x[:20], y[:20], w) + co_training.loss_sums(x[20:], y[20:], w)
+    assert np.allclose(parts, co_training.loss_sums(x, y, w))
+    loss = lambda v: np.logaddexp(0, -(2 * y - 1) * co_training.margin(x, v)).sum() + 0.5 * (v[:-1] ** 2).sum()
+    fitted = co_training.fit(x, y, 1.0)
+    assert all(loss(fitted) <= loss(fitted + d) for d in 0.01 * r.normal(size=(20, 5)))
