@@ -1,6 +1,6 @@
 """Data-quality checks: load summaries, orphans, constraint violations, run coverage.
 
-Each check is one aggregate or one anti-join; results are small tables of
+Each check is one aggregate; results are small tables of
 counts, one row per check, so they can be stored and compared across runs.
 """
 
@@ -45,20 +45,29 @@ def load_summary(raw: DataFrame, clean: DataFrame, loaded_vendors: DataFrame, ne
     )
 
 
+def _orphans(references: DataFrame, targets: DataFrame, key: str):
+    """An uncorrelated scalar subquery counting the rows of `references` whose key isn't among `targets`.
+
+    Rows of both sides are counted per key, which combines before the shuffle: no side is
+    collected for a broadcast, however many keys there are.  A NULL key points at nothing.
+    """
+    sides = references.select(key, F.lit(1).cast("long").alias("_refs"), F.lit(False).alias("_known")).unionByName(
+        targets.select(key, F.lit(0).cast("long").alias("_refs"), F.col(key).isNotNull().alias("_known")))
+    keys = sides.groupBy(key).agg(F.sum("_refs").alias("_refs"), F.bool_or("_known").alias("_known"))
+    return keys.where(~F.col("_known")).select(F.coalesce(F.sum("_refs"), F.lit(0))).scalar()
+
+
 def orphan_check(clean: DataFrame, flags: DataFrame, verdicts: DataFrame, events: DataFrame,
                  records: DataFrame, vendors: DataFrame, contracts: DataFrame) -> DataFrame:
     """Number of rows whose reference points at nothing, per kind of reference."""
-    keys = clean.select(KEY)
-    flag_ids = flags.select("flag_id")
     checks = [
-        ("flag_without_award", flags.join(keys, KEY, "left_anti")),
-        ("verdict_without_flag", verdicts.join(flag_ids, "flag_id", "left_anti")),
-        ("event_without_flag", events.where(F.col("flag_id").isNotNull()).join(flag_ids, "flag_id", "left_anti")),
-        ("record_without_vendor", records.join(vendors.select("vendor_id"), "vendor_id", "left_anti")),
-        ("record_without_contract", records.join(contracts.select("contract_id"), "contract_id", "left_anti")),
+        ("flag_without_award", _orphans(flags, clean, KEY)),
+        ("verdict_without_flag", _orphans(verdicts, flags, "flag_id")),
+        ("event_without_flag", _orphans(events.where(F.col("flag_id").isNotNull()), flags, "flag_id")),
+        ("record_without_vendor", _orphans(records, vendors, "vendor_id")),
+        ("record_without_contract", _orphans(records, contracts, "contract_id")),
     ]
-    one = flags.sparkSession.range(1)
-    return _rows([(n, count_of(df)) for n, df in checks], "check_name", "orphan_count", one)
+    return _rows(checks, "check_name", "orphan_count", flags.sparkSession.range(1))
 
 
 def constraint_check(raw: DataFrame, loaded_vendors: DataFrame, flags: DataFrame, verdicts: DataFrame) -> DataFrame:
