@@ -71,7 +71,8 @@ def read_awards_csv(spark: SparkSession, paths: list[str], range_bytes: int = RA
     usable = {_plain(r["path"]) for r in headers.where(complete).select("path").collect()}
     rejected = [p for p in found if _plain(p) not in usable]
     name = F.url_decode(F.replace(F.element_at(F.split("path", "/"), -1), F.lit("+"), F.lit("%2B")))
-    values = records.where("number > 0").join(headers.where(complete), "path").select(
+    # One row for every file: the texts stay where they are.
+    values = records.where("number > 0").join(F.broadcast(headers.where(complete)), "path").select(
         "text", "width", "places", fields(F.col("text")).alias("values"), name.alias("source_file"), F.col("number").alias("source_line"))
     whole = F.size("values") == F.col("width")
     columns = [F.get("values", F.col("places")[i].cast("int") - 1).alias(c) for i, c in enumerate(RAW_AWARD_COLUMNS)]

@@ -104,7 +104,7 @@ def read_records(spark: SparkSession, paths: list[str], range_bytes: int = RANGE
     with _fixed_ranges(spark, range_bytes):
         lines = _lines(spark, paths)
         inside = spark.sparkContext.broadcast(_starting_inside(lines))
-        lines.mapInArrow(lambda batches: join_lines(batches, inside.value), PIECES_SCHEMA).write.parquet(folder)
+        lines.mapInArrow(lambda batches: join_lines(batches, inside.value), PIECES_SCHEMA).write.option("compression", "zstd").parquet(folder)
     pieces = spark.read.schema(PIECES_SCHEMA).parquet(folder)
     in_file = Window.partitionBy("path")
     # At most two pieces for every range: the rest of a record from before, and the start of one that goes on.
@@ -117,7 +117,7 @@ def read_records(spark: SparkSession, paths: list[str], range_bytes: int = RANGE
     counts = pieces.where("begun").groupBy("path", "range").agg(F.count(F.lit(1)).alias("records"), F.min("n").alias("first"))
     offsets = counts.select("path", "range", (F.coalesce(F.sum("records").over(earlier), F.lit(0)) - F.col("first")).alias("offset"))
     records = pieces.where("begun and ended").select("path", "range", "n", "text").unionByName(joined)
-    return records.join(offsets, ["path", "range"]).select("path", (F.col("offset") + F.col("n")).alias("number"), "text")
+    return records.join(F.broadcast(offsets), ["path", "range"]).select("path", (F.col("offset") + F.col("n")).alias("number"), "text")
 
 
 def fields(text: Column) -> Column:

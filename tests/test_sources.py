@@ -154,3 +154,20 @@ def test_sample_boundaries(spark, tiny):
     assert len(exact) == n_first and {r["source_file"] for r in exact} == {first_file}
     everything = award_csv.sample_awards(feed, 10**9).count()
     assert everything == feed.count()
+
+
+def test_csv_texts_are_not_moved_to_number_and_cut_them(spark, tmp_path):
+    # a made-up delivery file
+    path = tmp_path / "a.csv"
+    path.write_text(HEADER + "\n" + _line("K1", "V1", "1") + "\n" + _line("K2", "V2", "2") + "\n", encoding="utf-8")
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for n in names:
+            spark.conf.set(n, "-1")
+        rows = award_csv.read_awards_csv(spark, [str(path)]).rows
+        assert sorted((r["contract_award_unique_key"], r["source_line"]) for r in rows.collect()) == [("K1", 1), ("K2", 2)]
+    finally:
+        for n, v in before.items():
+            spark.conf.set(n, v)
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
