@@ -8,6 +8,8 @@ from sqlcheck import compare, duck
 from spendlens import jobs
 from spendlens.operators import clean as CL
 from spendlens.operators import enrich as EN
+from spendlens.plans.load import build_load
+from spendlens.sources import tables as T
 
 
 def test_etl_load_real_rows(spark, odd):
@@ -82,3 +84,9 @@ def test_approx_category_profile_rank_error(spark, tiny):
         rank = bisect.bisect_right(vals, a["p99_value"])
         n = len(vals)
         assert abs(rank - 0.99 * n) <= 0.001 * n + 1
+
+
+def test_load_builds_vendors_and_their_frequencies_once(spark, tiny):
+    load = build_load(T.award_feed(spark, tiny), T.loaded_vendors(spark, tiny))
+    for table in (load.new_vendors, load.frequency):
+        assert "Aggregate" not in table._jdf.queryExecution().optimizedPlan().toString()
