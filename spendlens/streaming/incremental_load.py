@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -56,21 +56,24 @@ class LoadPaths:
 def load_batch(batch: DataFrame, batch_id: int, paths: LoadPaths) -> None:
     """Append the awards of one micro-batch that aren't stored from an earlier place.
 
-    Of what is stored, only keys and places in the batch's own key partitions are read.
+    The batch's rows meet the stored keys and places in their key partition, where the first
+    place of each key tells whether the batch brings it.  So rows are moved and sorted once.
     """
     spark = batch.sparkSession
     bid = f"{batch_id:012d}"
-    clean = C.clean_awards(batch).withColumn(BUCKET, F.pmod(F.xxhash64(C.KEY), F.lit(BUCKETS)).cast("int")).persist()
-    new = clean
+    place = ["source_file", "source_line"]
+    rows = C.surviving_rows(batch, C.MIN_CONTRACT_VALUE)
+    other = [c for c in rows.columns if c not in (C.KEY, *place)]
+    # One column for what stored keys don't need, which keeps their rows short.
+    rows = rows.select(
+        F.pmod(F.xxhash64(C.KEY), F.lit(BUCKETS)).cast("int").alias(BUCKET), C.KEY, *place, F.struct(*other).alias("_award"))
     seen = others(spark, paths.awards, BATCH, bid)
     if seen is not None:
-        own = [r[BUCKET] for r in clean.select(BUCKET).distinct().collect()]
-        place = F.struct("source_file", "source_line")
-        stored = seen.where(F.col(BUCKET).isin(own)).groupBy(C.KEY).agg(F.min(place).alias("_stored"))
-        new = clean.join(stored, C.KEY, "left").where(F.col("_stored").isNull() | (place < F.col("_stored"))).drop("_stored")
+        rows = rows.unionByName(seen.select(BUCKET, C.KEY, *place), allowMissingColumns=True)
+    first = Window.partitionBy(BUCKET, C.KEY).orderBy(*place, F.col("_award").isNotNull())
+    new = rows.repartition(BUCKET).withColumn("_pos", F.row_number().over(first)).where("_pos = 1 and _award is not null")
     # One file for each key partition.
-    write_batch(new.repartition(BUCKET), paths.awards, BATCH, bid, outer=[BUCKET])
-    clean.unpersist()
+    write_batch(new.select(C.KEY, *place, "_award.*", BUCKET), paths.awards, BATCH, bid, outer=[BUCKET])
 
 
 def start_stream(stream: DataFrame, load: Callable[[DataFrame, int], None], paths: LoadPaths, available_now: bool):

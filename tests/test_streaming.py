@@ -7,7 +7,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from spendlens.sources.tables import RAW_AWARD_COLUMNS, loaded_vendors
+from spendlens.operators.clean import clean_awards
+from spendlens.sources.tables import RAW_AWARD_COLUMNS, award_feed, loaded_vendors
 from spendlens.streaming import audit as AU
 from spendlens.streaming import feedback as FB
 from spendlens.streaming import incremental_load as IL
@@ -108,3 +109,20 @@ def test_incremental_load_of_csv_files(spark, tiny, tmp_path):
         IL.start_incremental_load(spark, str(src), root, file_format="csv").awaitTermination()
         places = {r["contract_award_unique_key"]: (r["source_file"], r["source_line"]) for r in IL.loaded_awards(spark, root).collect()}
         assert places == {"K1": ("f1.csv", 1), "K2": ("f2.csv", 2), "K3": ("f1.csv", 2)}
+
+
+def test_a_batch_is_moved_once_to_meet_the_stored_awards(spark, tiny, tmp_path, monkeypatch):
+    feed, paths, plans = award_feed(spark, tiny), IL.LoadPaths(str(tmp_path / "load")), []
+    write = IL.write_batch
+
+    def planned(df, *args, **kw):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kw)
+
+    monkeypatch.setattr(IL, "write_batch", planned)
+    IL.load_batch(feed.where("source_line % 2 = 0"), 0, paths)
+    IL.load_batch(feed, 1, paths)
+    assert [p.count("Exchange ") for p in plans] == [1, 1]
+    want = clean_awards(feed).select("contract_award_unique_key", "source_file", "source_line")
+    got = IL.loaded_awards(spark, paths.root).select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
