@@ -24,6 +24,7 @@ from ..operators import clean as C
 from ..operators import enrich as E
 from ..operators import star as S
 from ..sources.award_csv import read_awards_csv
+from ..sources.store import write_table
 from ..sources.tables import RAW_AWARD_COLUMNS
 from .sinks import others, read_or_none, write_batch
 
@@ -119,14 +120,13 @@ def store_tables(spark: SparkSession, root: str, loaded_vendors: DataFrame) -> d
     if awards is None:
         return {}
     folder = os.path.join(LoadPaths(root).derived, uuid.uuid4().hex)
-    vendors = S.build_vendors(awards, loaded_vendors)
+    # Every table reads the awards, and the records also the vendors.
+    awards = write_table(awards, os.path.join(folder, "awards"))
+    vendors = write_table(S.build_vendors(awards, loaded_vendors), os.path.join(folder, "vendors"))
     tables = {
-        "vendors": vendors,
         "contracts": S.build_contracts(awards),
         "records": S.build_records(awards, loaded_vendors, vendors),
         "vendor_frequency": E.vendor_frequency(awards, loaded_vendors),
         "category_zscores": E.category_zscores(awards),
     }
-    for name, table in tables.items():
-        table.write.parquet(os.path.join(folder, name))
-    return {name: spark.read.parquet(os.path.join(folder, name)) for name in tables}
+    return {"vendors": vendors} | {name: write_table(table, os.path.join(folder, name)) for name, table in tables.items()}

@@ -126,3 +126,12 @@ def test_a_batch_is_moved_once_to_meet_the_stored_awards(spark, tiny, tmp_path,
     want = clean_awards(feed).select("contract_award_unique_key", "source_file", "source_line")
     got = IL.loaded_awards(spark, paths.root).select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_awards_are_stored_once_for_all_tables(spark, tiny, tmp_path):
+    root = str(tmp_path / "load")
+    IL.load_batch(award_feed(spark, tiny), 0, IL.LoadPaths(root))
+    tables = IL.store_tables(spark, root, loaded_vendors(spark, tiny))
+    (folder,) = os.listdir(IL.LoadPaths(root).derived)
+    awards = spark.read.parquet(os.path.join(IL.LoadPaths(root).derived, folder, "awards"))
+    assert awards.count() == tables["records"].count() == tables["contracts"].count()
