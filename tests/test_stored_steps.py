@@ -62,3 +62,8 @@ def test_forest_nodes_make_whole_trees(spark, tiny):
     others = nodes.where("node > 0").select("tree", "node")
     assert children.exceptAll(others).count() == 0 and others.exceptAll(children).count() == 0
     assert nodes.where("feature < 0 and (leaf_path is null or isnan(leaf_path))").count() == 0
+
+
+def test_the_feed_is_sorted_only_after_it_is_dealt_out_by_key(spark, tiny):
+    plan = clean_awards(award_feed(spark, tiny))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange ")
