@@ -75,7 +75,7 @@ def run_etl(raw: DataFrame, loaded_vendors: DataFrame, folder: str, preset: str
     )
     counts = store.write_star_schema(vendors, contracts, records, folder)
     tables = store.read_star_schema(raw.sparkSession, folder)
-    zscored = E.with_category_zscores(load.clean)
+    zscored = E.against_categories(load.clean, load.categories)
     synthetic = tables["records"].where(F.col("is_synthetic_anomaly"))
     summary = store.write_table(
         Q.load_summary(raw, load.clean, loaded_vendors, load.new_vendors, zscored, synthetic),

@@ -9,6 +9,7 @@ from spendlens.operators.enrich import category_zscores
 from spendlens.operators import star as S
 from spendlens.sources.tables import award_feed, loaded_vendors
 from spendlens.operators.clean import clean_awards
+from spendlens.plans.load import build_load
 from spendlens.session import checkpoint_root
 
 
@@ -67,3 +68,9 @@ def test_forest_nodes_make_whole_trees(spark, tiny):
 def test_the_feed_is_sorted_only_after_it_is_dealt_out_by_key(spark, tiny):
     plan = clean_awards(award_feed(spark, tiny))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange ")
+
+
+def test_awards_stay_where_they_are_to_meet_their_category(spark, tiny):
+    load = build_load(award_feed(spark, tiny), loaded_vendors(spark, tiny), preset="none")
+    plan = load.wide._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(coalesce(naics_code" not in plan
