@@ -266,6 +266,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, text_col: str = "text") -> DataFrame:
-    """`docs` with only the document of the smallest doc_id of each group."""
-    kept = similar_groups(docs, size, percent, text_col).where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """`docs` with only the document of the smallest doc_id of each group.
+
+    The ids to drop are stored first: Spark then knows how few they are and sends them to
+    the texts, instead of moving all texts to be joined.
+    """
+    first = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    ids = similar_groups(docs, size, percent, text_col).where("doc_id is not null").groupBy("doc_id").agg(F.max(first).alias("kept"))
+    return docs.join(stored(ids.where("not kept").select("doc_id"), "similar_documents"), "doc_id", "left_anti").select(*docs.columns)

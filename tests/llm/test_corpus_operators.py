@@ -45,6 +45,23 @@ def test_similar_groups_match_brute_force(spark, monkeypatch):
     assert similar_documents.keep_one_of_each(docs).count() == len({c for _, c in got.values()})
 
 
+def test_texts_stay_where_they_are_to_drop_few(spark, tmp_path):
+    texts = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(4000)]
+    rows = [*enumerate(texts), (5000, texts[7]), (None, texts[8]), (9, texts[3])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        kept = similar_documents.keep_one_of_each(spark.read.parquet(str(tmp_path / "docs")))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # The second row with id 9 stays with the first, which is kept.
+    assert sorted(x.doc_id for x in kept.where("doc_id is not null").collect()) == sorted([*range(4000), 9])
+    assert kept.where("doc_id is null").count() == 1
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_sets_at_the_threshold_share_a_key(percent):
     r = np.random.default_rng(3)
